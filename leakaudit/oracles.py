@@ -1,0 +1,20 @@
+"""Reference SQL for DuckDB, one file per query, kept beside the operators they check.
+
+Each ``<query>.sql`` states in plain SQL what the query of that name returns,
+over views named after the source tables. Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+SQL_PACKAGES = ("leakaudit.operators",)
+
+
+def reference_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for package in SQL_PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
