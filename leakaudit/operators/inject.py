@@ -226,10 +226,18 @@ def plant_silent_churn(contracts: DataFrame, invoices: DataFrame, rate: float =
 
 
 def plant_under_billing(
-    contracts: DataFrame, invoices: DataFrame, rate: float = UNDERBILL_RATE, silent_rate: float = SILENT_RATE
+    contracts: DataFrame,
+    invoices: DataFrame,
+    rate: float = UNDERBILL_RATE,
+    silent_rate: float = SILENT_RATE,
+    counted_on: DataFrame | None = None,
 ) -> Planted:
-    """Remove the last invoice of about 4% of contracts with at least 4, never a silent-churn target."""
-    pos = invoice_positions(contracts, invoices)
+    """Remove the last invoice of about 4% of contracts with at least 4, never a silent-churn target.
+
+    Targets and positions are taken from ``counted_on`` (the clean invoices,
+    by default ``invoices``), so an earlier planting cannot change who is chosen.
+    """
+    pos = invoice_positions(contracts, counted_on if counted_on is not None else invoices)
     removed = pos.where(underbill_targets(rate, silent_rate) & (F.col("from_end") == 1))
     rows = _ledger_rows(
         removed, C.UNDER_BILLING, C.POTENTIALLY_RECOVERABLE_CASH, "contract", F.col("contract_id"), F.col("amount")
@@ -243,14 +251,16 @@ def plant_approved_credits(
     rate: float = CREDIT_RATE,
     silent_rate: float = SILENT_RATE,
     underbill_rate: float = UNDERBILL_RATE,
+    counted_on: DataFrame | None = None,
 ) -> Planted:
     """Look-alike: cut the last 2 to 4 invoices of about 3% of contracts by 10 to 25 percent.
 
     The summed cut is recorded as one approved credit per contract, dated at
     the last cut invoice's billing month. Needs 5 invoices; skips silent-churn
-    and under-billing targets.
+    and under-billing targets. Targets come from ``counted_on`` as in
+    ``plant_under_billing``.
     """
-    pos = invoice_positions(contracts, invoices)
+    pos = invoice_positions(contracts, counted_on if counted_on is not None else invoices)
     size = unit_bucket("credit_size", "contract_id")
     n = 2 + size % 3
     pct = 10 + (F.floor(size / 3).cast("bigint") % 16)

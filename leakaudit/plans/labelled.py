@@ -115,8 +115,8 @@ def plant_all(base: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG)
     gaps = inject.plant_attribution_gaps(base["opportunities"])
     stalls = inject.plant_stalled_deals(base["opportunity_stage_history"], gaps.table, cfg)
     silent = inject.plant_silent_churn(base["contracts"], base["invoices"])
-    underbilled = inject.plant_under_billing(base["contracts"], silent.table)
-    credited = inject.plant_approved_credits(base["contracts"], underbilled.table)
+    underbilled = inject.plant_under_billing(base["contracts"], silent.table, counted_on=base["invoices"])
+    credited = inject.plant_approved_credits(base["contracts"], underbilled.table, counted_on=base["invoices"])
     duplicated = inject.plant_duplicate_invoices(credited.table)
     decay = nrr_decay(reconcile.cohort_retention(StagedTables(base)["contracts"], cfg), cfg)
     ledger = inject.ground_truth_ledger(
@@ -169,7 +169,10 @@ def build_labelled_dataset(spark: SparkSession, raw: Mapping[str, DataFrame], cf
                            folder: str | None = None) -> LabelledDataset:
     """Derive a clean base, plant it, and write the planted tables and ledger to a folder."""
     folder = folder or fresh_dir(spark, "planted")
-    tables, ledger = plant_all(clean_base(raw, cfg), cfg)
+    base = clean_base(raw, cfg)
+    for name in SOURCE_TABLES:
+        base[name].select(*columns(name)).write.mode("overwrite").parquet(f"{folder}/_base/{name}.parquet")
+    tables, ledger = plant_all(SourceTables(spark, f"{folder}/_base"), cfg)
     for name in SOURCE_TABLES:
         tables[name].select(*columns(name)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     ledger.write.mode("overwrite").parquet(f"{folder}/{LEDGER_TABLE}.parquet")

@@ -97,8 +97,8 @@ def plant_approved_credits(spark: SparkSession, source_dir: str) -> DataFrame:
 def _invoice_plantings(raw) -> tuple[inject.Planted, inject.Planted, inject.Planted, inject.Planted]:
     """Silent churn, under-billing and credits in turn, then duplicates on the result."""
     silent = inject.plant_silent_churn(raw["contracts"], raw["invoices"])
-    under = inject.plant_under_billing(raw["contracts"], silent.table)
-    credited = inject.plant_approved_credits(raw["contracts"], under.table)
+    under = inject.plant_under_billing(raw["contracts"], silent.table, counted_on=raw["invoices"])
+    credited = inject.plant_approved_credits(raw["contracts"], under.table, counted_on=raw["invoices"])
     return silent, under, credited, inject.plant_duplicate_invoices(credited.table)
 
 

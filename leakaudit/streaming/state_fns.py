@@ -1,0 +1,70 @@
+"""Per-group state functions for ``applyInPandasWithState``.
+
+They depend on pandas only and are shipped to the Python workers by value, so
+executors run them without having this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Reason codes; equal to the batch detectors' codes (checked by the tests).
+DUPLICATE_REASON = "duplicate_invoice_same_period_amount"
+UNKNOWN_CONTRACT = "unknown_contract"
+REPEATED_ROW = "repeated_row"
+
+
+def flag_higher_ids(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per bill group: flag every id above the lowest id seen so far; keep only that lowest id."""
+    contract_id, period_month, amount = key
+    seen: dict[str, str] = {}
+    for pdf in batches:
+        for invoice_id, account_id in zip(pdf["invoice_id"], pdf["account_id"]):
+            seen.setdefault(invoice_id, account_id)
+    lowest = tuple(state.get) if state.exists else None
+    candidates = dict(seen)
+    if lowest is not None:
+        candidates.setdefault(lowest[0], lowest[1])
+    first = min(candidates)
+    flagged = [(i, a) for i, a in seen.items() if i != first and (lowest is None or i != lowest[0])]
+    if lowest is not None and lowest[0] != first:
+        flagged.append(lowest)
+    state.update((first, candidates[first]))
+    if flagged:
+        yield pd.DataFrame(
+            {
+                "invoice_id": [i for i, _ in flagged],
+                "contract_id": [contract_id] * len(flagged),
+                "account_id": [a for _, a in flagged],
+                "period_month": [period_month] * len(flagged),
+                "euro_impact": [amount] * len(flagged),
+                "reason_code": [DUPLICATE_REASON] * len(flagged),
+            }
+        )
+
+
+def route_copies(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per invoice id: the first copy naming a known contract loads, every later copy is a repeat."""
+    loaded = state.exists
+    for pdf in batches:
+        reasons = []
+        for known in pdf["_known"]:
+            if not known:
+                reasons.append(UNKNOWN_CONTRACT)
+            elif loaded:
+                reasons.append(REPEATED_ROW)
+            else:
+                reasons.append(None)
+                loaded = True
+        out = pdf.drop(columns=["_known"])
+        out["reason"] = reasons
+        yield out
+    if loaded and not state.exists:
+        state.update((True,))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
