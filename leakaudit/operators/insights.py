@@ -18,10 +18,13 @@ from leakaudit.operators.detectors import open_current_stages
 from leakaudit.operators.reconcile import nrr_ratio, retained_rows
 from leakaudit.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
 STALL_THRESHOLDS = (30, 60, 90, 100, 120, 150, 180, 240)
 
 
+def _zero() -> F.Column:
+    return F.lit(0).cast(MONEY)
+
+
 def _sum_money(c) -> F.Column:
     return to_money(F.sum(c))
 
@@ -49,7 +52,7 @@ def account_leak_exposure(detected: dict[str, DataFrame], opportunities: DataFra
 
     def class_total(impact_class: str) -> F.Column:
         total = F.sum(F.when(F.col("impact_class") == impact_class, F.col("euro_impact")))
-        return to_money(F.coalesce(total, ZERO))
+        return to_money(F.coalesce(total, _zero()))
 
     return rows.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("leak_count"),
@@ -81,7 +84,7 @@ def rep_leak_exposure(overpayments: DataFrame, gaps: DataFrame, stalled: DataFra
 
     def of(kind: str):
         count = F.count(F.when(F.col("kind") == kind, 1))
-        amount = to_money(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("euro_impact"))), ZERO))
+        amount = to_money(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("euro_impact"))), _zero()))
         return count.alias(f"{kind}_count"), amount.alias(f"{kind}_amount")
 
     return rows.groupBy("rep_id").agg(*of("overpaid"), *of("gap"), *of("stalled"))
@@ -120,7 +123,7 @@ def stall_threshold_sweep(
         .select(
             F.col("stall_days").cast("int"),
             F.coalesce(F.col("stalled_rows"), F.lit(0)).cast("bigint").alias("stalled_rows"),
-            to_money(F.coalesce(F.col("stalled_amount"), ZERO)).alias("stalled_amount"),
+            to_money(F.coalesce(F.col("stalled_amount"), _zero())).alias("stalled_amount"),
         )
         .orderBy("stall_days")
     )
@@ -203,8 +206,8 @@ def active_acv_by_month(contracts: DataFrame, invoices: DataFrame, cfg: AuditCon
         .select(
             "month",
             F.coalesce(F.col("contracts_in_force"), F.lit(0)).cast("bigint").alias("contracts_in_force"),
-            to_money(F.coalesce(F.col("acv_in_force"), ZERO)).alias("acv_in_force"),
-            to_money(F.coalesce(F.col("billed_acv"), ZERO)).alias("billed_acv"),
+            to_money(F.coalesce(F.col("acv_in_force"), _zero())).alias("acv_in_force"),
+            to_money(F.coalesce(F.col("billed_acv"), _zero())).alias("billed_acv"),
         )
         .orderBy("month")
     )

@@ -38,17 +38,25 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header in the frame's column order; NULL is an empty field."""
+    """CSV with a header in the frame's column order; NULL is an empty field.
+
+    Leading and trailing blanks are kept (Spark's writer trims them by
+    default), so text survives the round trip exactly.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
