@@ -212,9 +212,14 @@ def _drop_invoices(invoices: DataFrame, removed: DataFrame) -> DataFrame:
     )
 
 
-def plant_silent_churn(contracts: DataFrame, invoices: DataFrame, rate: float = SILENT_RATE) -> Planted:
-    """Remove the last 3 to 5 invoices of about 5% of Active contracts with at least 6."""
-    pos = invoice_positions(contracts, invoices)
+def plant_silent_churn(
+    contracts: DataFrame, invoices: DataFrame, rate: float = SILENT_RATE, positions: DataFrame | None = None
+) -> Planted:
+    """Remove the last 3 to 5 invoices of about 5% of Active contracts with at least 6.
+
+    ``positions`` may pass precomputed ``invoice_positions`` of the same tables.
+    """
+    pos = positions if positions is not None else invoice_positions(contracts, invoices)
     target = silent_targets(rate)
     n = 3 + unit_bucket("silent_size", "contract_id") % 3
     removed = pos.where(target & (F.col("from_end") <= n))
@@ -231,13 +236,16 @@ def plant_under_billing(
     rate: float = UNDERBILL_RATE,
     silent_rate: float = SILENT_RATE,
     counted_on: DataFrame | None = None,
+    positions: DataFrame | None = None,
 ) -> Planted:
     """Remove the last invoice of about 4% of contracts with at least 4, never a silent-churn target.
 
     Targets and positions are taken from ``counted_on`` (the clean invoices,
     by default ``invoices``), so an earlier planting cannot change who is chosen.
     """
-    pos = invoice_positions(contracts, counted_on if counted_on is not None else invoices)
+    pos = positions if positions is not None else invoice_positions(
+        contracts, counted_on if counted_on is not None else invoices
+    )
     removed = pos.where(underbill_targets(rate, silent_rate) & (F.col("from_end") == 1))
     rows = _ledger_rows(
         removed, C.UNDER_BILLING, C.POTENTIALLY_RECOVERABLE_CASH, "contract", F.col("contract_id"), F.col("amount")
@@ -252,6 +260,7 @@ def plant_approved_credits(
     silent_rate: float = SILENT_RATE,
     underbill_rate: float = UNDERBILL_RATE,
     counted_on: DataFrame | None = None,
+    positions: DataFrame | None = None,
 ) -> Planted:
     """Look-alike: cut the last 2 to 4 invoices of about 3% of contracts by 10 to 25 percent.
 
@@ -260,7 +269,9 @@ def plant_approved_credits(
     and under-billing targets. Targets come from ``counted_on`` as in
     ``plant_under_billing``.
     """
-    pos = invoice_positions(contracts, counted_on if counted_on is not None else invoices)
+    pos = positions if positions is not None else invoice_positions(
+        contracts, counted_on if counted_on is not None else invoices
+    )
     size = unit_bucket("credit_size", "contract_id")
     n = 2 + size % 3
     pct = 10 + (F.floor(size / 3).cast("bigint") % 16)

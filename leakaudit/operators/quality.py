@@ -81,17 +81,25 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: s
     return values.join(parent.select(F.col(key).alias(column)), column, "left_anti")
 
 
-def key_uniqueness_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _all_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every non-NULL key value of every table, tagged with its table and column."""
     frames = [
-        check_unique(tables[table], key).select(
-            F.lit(table).alias("table_name"),
-            F.lit(key).alias("column_name"),
-            F.col(key).cast("string").alias("key_value"),
-            F.col("occurrences").cast("bigint").alias("occurrences"),
+        tables[table].select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).cast("string").alias("key_value")
         )
         for table, key in TABLE_KEYS.items()
     ]
-    return _union(frames)
+    return _union(frames).where(F.col("key_value").isNotNull())
+
+
+def key_uniqueness_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Key values occurring more than once, for all eleven tables in one aggregate."""
+    return (
+        _all_keys(tables)
+        .groupBy("table_name", "column_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def required_value_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -117,45 +125,67 @@ def accepted_value_violations(tables: Mapping[str, DataFrame], rules=ACCEPTED_VA
     return _union(frames)
 
 
-def orphan_references(tables: Mapping[str, DataFrame], rules=RELATIONSHIPS) -> DataFrame:
-    frames = [
-        check_relationships(tables[child], column, tables[parent]).select(
-            F.lit(child).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            F.col(column).cast("string").alias("orphan_value"),
-            F.col("row_count").cast("bigint").alias("row_count"),
-        )
-        for child, column, parent in rules
-    ]
-    return _union(frames)
+def _orphans(tables: Mapping[str, DataFrame], rules=RELATIONSHIPS) -> DataFrame:
+    """Distinct orphan values of all relationships with one aggregate and one anti-join.
 
+    Child values are counted per (relationship, value) first, so a hot value
+    crosses the shuffle as partial counts; each parent table's keys enter once.
+    """
+    children = _union(
+        [
+            tables[child].where(F.col(column).isNotNull()).select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("value"),
+            )
+            for child, column, parent in rules
+        ]
+    ).groupBy("child_table", "child_column", "parent_table", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    parents = _union(
+        [
+            tables[parent].select(F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("value"))
+            for parent, column in sorted({(p, c) for _, c, p in rules})
+        ]
+    )
+    return children.join(parents, ["parent_table", "value"], "left_anti")
 
-def _rule_row(table: str, column: str, check: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
+
+def orphan_references(tables: Mapping[str, DataFrame], rules=RELATIONSHIPS) -> DataFrame:
+    return _orphans(tables, rules).select(
+        "child_table", "child_column", F.col("value").alias("orphan_value"), F.col("row_count").cast("bigint")
     )
 
 
-def _table_rules(table: str, df: DataFrame, key: str, accepted: Sequence[tuple[str, Sequence[str]]]) -> list[DataFrame]:
-    """unique, not_null and vocabulary rules of one table.
+def _key_rules(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """unique and not_null counts per (table, column), from one pass over all key values.
 
-    The not-null and vocabulary counts share a single scan of the table.
+    Keys are counted per value first, then per column: unique counts non-NULL
+    values seen more than once, not_null the rows whose value is NULL. Columns
+    of the catalog with no rows at all get 0.
     """
-    checks = [F.count(F.when(F.col(key).isNull(), 1)).alias("nn")]
-    for i, (column, values) in enumerate(accepted):
-        bad = F.col(column).isNotNull() & ~F.col(column).isin(*values)
-        checks.append(F.count(F.when(bad, 1)).alias(f"av{i}"))
-    counts = df.agg(*checks)
-    rows = [
-        _rule_row(table, key, "unique", check_unique(df, key).agg(F.count(F.lit(1)).alias("failures"))),
-        _rule_row(table, key, "not_null", counts.select(F.col("nn").alias("failures"))),
+    per_value = keys.groupBy("table_name", "column_name", "key_value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.count(F.when(F.col("key_value").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col("key_value").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+    )
+    joined = F.broadcast(catalog).join(per_column, ["table_name", "column_name"], "left")
+    checks = F.array(
+        F.struct(F.lit("unique").alias("check_name"), F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("failures")),
+        F.struct(F.lit("not_null").alias("check_name"), F.coalesce(F.col("not_null"), F.lit(0)).cast("bigint").alias("failures")),
+    )
+    return joined.select("table_name", "column_name", F.explode(checks).alias("r")).select(
+        "table_name", "column_name", "r.check_name", "r.failures"
+    )
+
+
+def _vocabulary_rules(tables: Mapping[str, DataFrame], rules=ACCEPTED_VALUES) -> DataFrame:
+    frames = [
+        tables[table].agg(
+            F.count(F.when(F.col(column).isNotNull() & ~F.col(column).isin(*values), 1)).alias("failures")
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                 F.lit("accepted_values").alias("check_name"), F.col("failures").cast("bigint"))
+        for table, column, values in rules
     ]
-    for i, (column, _) in enumerate(accepted):
-        rows.append(_rule_row(table, column, "accepted_values", counts.select(F.col(f"av{i}").alias("failures"))))
-    return rows
+    return _union(frames)
 
 
 def quality_report(
@@ -168,21 +198,32 @@ def quality_report(
 
     unique counts distinct non-NULL values occurring more than once; not_null
     counts NULL rows; vocabulary and reference rules count violating rows.
+    Every key column (of the source tables and of the detector outputs) enters
+    the plan once, in a single aggregate that yields both its unique and
+    not_null counts; all reference rules share one anti-join.
     """
-    rows: list[DataFrame] = []
-    for table, key in TABLE_KEYS.items():
-        accepted = [(c, v) for t, c, v in ACCEPTED_VALUES if t == table]
-        rows.extend(_table_rules(table, tables[table], key, accepted))
-    for child, column, parent in RELATIONSHIPS:
-        failures = check_relationships(tables[child], column, tables[parent]).agg(
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("failures")
-        )
-        rows.append(_rule_row(child, column, "relationships", failures))
+    spark = next(iter(tables.values())).sparkSession
     outputs = dict(detector_outputs or {})
     keys = dict(detector_keys or {})
     if leak_summary is not None:
         outputs["leak_summary"] = leak_summary
         keys["leak_summary"] = "leak_type"
-    for name, df in outputs.items():
-        rows.extend(_table_rules(name, df, keys[name], []))
-    return _union(rows)
+    columns = list(TABLE_KEYS.items()) + [(name, keys[name]) for name in outputs]
+    sources = {**{t: tables[t] for t in TABLE_KEYS}, **outputs}
+    all_keys = _union(
+        [
+            sources[table].select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col(column).cast("string").alias("key_value"),
+            )
+            for table, column in columns
+        ]
+    )
+    catalog = spark.createDataFrame(columns, "table_name string, column_name string")
+    orphan_rows = _orphans(tables).groupBy("child_table", "child_column").agg(F.sum("row_count").alias("failures"))
+    relationships = spark.createDataFrame([(c, col) for c, col, _ in RELATIONSHIPS], "child_table string, child_column string")
+    references = F.broadcast(relationships).join(orphan_rows, ["child_table", "child_column"], "left").select(
+        F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
+        F.lit("relationships").alias("check_name"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+    return _union([_key_rules(all_keys, catalog), _vocabulary_rules(tables), references])

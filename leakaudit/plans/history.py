@@ -20,6 +20,7 @@ from leakaudit.config import DEFAULT_CONFIG, AuditConfig
 from leakaudit.functions import lit_date
 from leakaudit.plans.audit import Audit
 from leakaudit.schemas import columns
+from leakaudit.session import fresh_dir
 
 
 def month_ends(first: date, last: date) -> list[date]:
@@ -67,13 +68,28 @@ def snapshot_at(raw: Mapping[str, DataFrame], t: date) -> dict[str, DataFrame]:
     }
 
 
-def leak_summary_by_as_of(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One scorecard per month end from the first month of activity to the audit date."""
-    parts = []
+def leak_summary_by_as_of(
+    raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """One scorecard per month end from the first month of activity to the audit date.
+
+    Each month end is its own audit job; its six rows land in their own
+    ``as_of`` partition of ``out_dir``, replacing that partition on a rerun, so
+    a stopped run resumes without doubled rows and the plans stay small.
+    """
+    spark = next(iter(raw.values())).sparkSession
+    out_dir = out_dir or fresh_dir(spark, "leak-summary-by-as-of")
     for t in month_ends(cfg.history_start, cfg.as_of):
         summary = Audit(snapshot_at(raw, t), cfg.at(t)).leak_summary
-        parts.append(summary.select(lit_date(t).alias("as_of"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("as_of", "impact_class", "leak_type")
+        (
+            summary.select(lit_date(t).alias("as_of"), "*")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("as_of")
+            .parquet(out_dir)
+        )
+    return (
+        spark.read.parquet(out_dir)
+        .select(F.col("as_of").cast("date"), "leak_type", "impact_class", "leak_count", "euro_impact")
+        .orderBy("as_of", "impact_class", "leak_type")
+    )

@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -29,7 +29,7 @@ from leakaudit.operators.staging import StagedTables
 from leakaudit.plans.audit import Audit
 from leakaudit.schemas import LEDGER_TABLE, SOURCE_TABLES, columns
 from leakaudit.session import fresh_dir
-from leakaudit.sources.tables import SourceTables, empty_like
+from leakaudit.sources.tables import PathTables, SourceTables, empty_like, table_path
 
 
 class CalibrationError(AssertionError):
@@ -46,8 +46,18 @@ def priced_floor(cfg: AuditConfig) -> Decimal:
     return cfg.tolerance * 10
 
 
-def clean_base(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """A fault-free base in the raw layout derived from the given tables."""
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def clean_base(
+    raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG, materialize: Callable = _as_is
+) -> dict[str, DataFrame]:
+    """A fault-free base in the raw layout derived from the given tables.
+
+    ``materialize(df, name)`` may store an intermediate that several base
+    tables read (the kept deals) and return it read back.
+    """
     staged = StagedTables(raw)
     floor = money_lit(priced_floor(cfg))
     plans = raw["commission_plans"]
@@ -79,7 +89,7 @@ def clean_base(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG)
         (~F.col("is_won") | (lead_ok & (to_money(F.col("amount") * F.col("commission_rate")) >= floor)))
         & (F.col("is_closed") | F.coalesce(open_ok, F.lit(False)))
     )
-    kept_ids = deals.where(keep).select("opportunity_id")
+    kept_ids = materialize(deals.where(keep).select("opportunity_id"), "kept_deals")
     opportunities = raw["opportunities"].join(kept_ids, "opportunity_id", "left_semi").select(*columns("opportunities"))
     contracts = (
         raw["contracts"]
@@ -108,15 +118,22 @@ def clean_base(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG)
     }
 
 
-def plant_all(base: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Plant every leak type and look-alike; returns the planted tables and the ledger."""
+def plant_all(
+    base: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG, materialize: Callable = _as_is
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Plant every leak type and look-alike; returns the planted tables and the ledger.
+
+    The three invoice plantings choose their targets from one table of invoice
+    positions over the clean base, which ``materialize`` may store once.
+    """
+    positions = materialize(inject.invoice_positions(base["contracts"], base["invoices"]), "invoice_positions")
     overpaid = inject.plant_commission_overpayments(base["commissions"])
     uplifted = inject.plant_approved_uplifts(overpaid.table)
     gaps = inject.plant_attribution_gaps(base["opportunities"])
     stalls = inject.plant_stalled_deals(base["opportunity_stage_history"], gaps.table, cfg)
-    silent = inject.plant_silent_churn(base["contracts"], base["invoices"])
-    underbilled = inject.plant_under_billing(base["contracts"], silent.table, counted_on=base["invoices"])
-    credited = inject.plant_approved_credits(base["contracts"], underbilled.table, counted_on=base["invoices"])
+    silent = inject.plant_silent_churn(base["contracts"], base["invoices"], positions=positions)
+    underbilled = inject.plant_under_billing(base["contracts"], silent.table, positions=positions)
+    credited = inject.plant_approved_credits(base["contracts"], underbilled.table, positions=positions)
     duplicated = inject.plant_duplicate_invoices(credited.table)
     decay = nrr_decay(reconcile.cohort_retention(StagedTables(base)["contracts"], cfg), cfg)
     ledger = inject.ground_truth_ledger(
@@ -135,28 +152,30 @@ def plant_all(base: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG)
     return tables, ledger
 
 
+BASE_DERIVED = ("reps", "opportunities", "opportunity_stage_history", "contracts", "invoices", "commissions")
+PLANTED = ("commissions", "commission_adjustments", "opportunities", "opportunity_stage_history", "invoices",
+           "billing_adjustments")
+
+
 @dataclass
 class LabelledDataset:
-    """Planted tables and their ledger, stored in one folder."""
+    """Planted tables and their ledger; unchanged tables are read where they already are."""
 
     spark: SparkSession
-    folder: str
+    paths: dict[str, str]
     cfg: AuditConfig = DEFAULT_CONFIG
 
     @property
-    def tables(self) -> SourceTables:
-        return SourceTables(self.spark, self.folder)
+    def tables(self) -> PathTables:
+        return PathTables(self.spark, {n: self.paths[n] for n in SOURCE_TABLES})
 
     @property
     def ledger(self) -> DataFrame:
-        ledger = self.tables.ledger
-        assert ledger is not None
-        return ledger
+        return PathTables(self.spark, self.paths)[LEDGER_TABLE]
 
     def audit(self, empty_registers: bool = False) -> Audit:
-        tables: Mapping[str, DataFrame] = self.tables
+        tables: dict[str, DataFrame] = dict(self.tables.items())
         if empty_registers:
-            tables = dict(tables.items())
             for name in ("commission_adjustments", "billing_adjustments"):
                 tables[name] = empty_like(tables[name])
         return Audit(tables, self.cfg, ledger=self.ledger)
@@ -165,25 +184,44 @@ class LabelledDataset:
 _DATASETS: dict[tuple[str, str, AuditConfig], LabelledDataset] = {}
 
 
-def build_labelled_dataset(spark: SparkSession, raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG,
+def build_labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG,
                            folder: str | None = None) -> LabelledDataset:
-    """Derive a clean base, plant it, and write the planted tables and ledger to a folder."""
+    """Derive a clean base, plant it, and write what changed: base tables, planted tables, ledger.
+
+    Tables that a step leaves as they are (plans, accounts, leads, and after
+    planting reps and contracts) are not copied; the dataset reads them from
+    where they already are.
+    """
     folder = folder or fresh_dir(spark, "planted")
-    base = clean_base(raw, cfg)
-    for name in SOURCE_TABLES:
-        base[name].select(*columns(name)).write.mode("overwrite").parquet(f"{folder}/_base/{name}.parquet")
-    tables, ledger = plant_all(SourceTables(spark, f"{folder}/_base"), cfg)
-    for name in SOURCE_TABLES:
-        tables[name].select(*columns(name)).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    ledger.write.mode("overwrite").parquet(f"{folder}/{LEDGER_TABLE}.parquet")
-    return LabelledDataset(spark, folder, cfg)
+    raw = SourceTables(spark, source_dir)
+    paths = {name: table_path(source_dir, name) for name in SOURCE_TABLES}
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/_work/{name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    base = clean_base(raw, cfg, materialize)
+    for name in BASE_DERIVED:
+        paths[name] = f"{folder}/_base/{name}.parquet"
+        base[name].select(*columns(name)).write.mode("overwrite").parquet(paths[name])
+    base_tables: dict[str, DataFrame] = dict(PathTables(spark, paths).items())
+    for name in ("commission_adjustments", "billing_adjustments"):
+        base_tables[name] = base[name]
+    tables, ledger = plant_all(base_tables, cfg, materialize)
+    for name in PLANTED:
+        paths[name] = f"{folder}/{name}.parquet"
+        tables[name].select(*columns(name)).write.mode("overwrite").parquet(paths[name])
+    paths[LEDGER_TABLE] = f"{folder}/{LEDGER_TABLE}.parquet"
+    ledger.write.mode("overwrite").parquet(paths[LEDGER_TABLE])
+    return LabelledDataset(spark, paths, cfg)
 
 
 def labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> LabelledDataset:
     """The planted dataset of a source folder, built once per application."""
     key = (spark.sparkContext.applicationId, source_dir, cfg)
     if key not in _DATASETS:
-        _DATASETS[key] = build_labelled_dataset(spark, SourceTables(spark, source_dir), cfg)
+        _DATASETS[key] = build_labelled_dataset(spark, source_dir, cfg)
     return _DATASETS[key]
 
 

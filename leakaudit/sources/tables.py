@@ -95,6 +95,26 @@ class SourceTables(Mapping):
         return read_table(self.spark, self.source_dir, LEDGER_TABLE, self.fmt)
 
 
+class PathTables(Mapping):
+    """Source tables read from an explicit parquet path per table, each on first use."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self.spark, self.paths = spark, dict(paths)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            schema = LEDGER_SCHEMA if name == LEDGER_TABLE else SOURCE_SCHEMAS[name]
+            self._frames[name] = self.spark.read.schema(schema).parquet(self.paths[name])
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(n for n in SOURCE_TABLES if n in self.paths)
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty frame with df's schema, as a plan that reads nothing."""
     return df.where(F.lit(False))
