@@ -273,3 +273,53 @@ def invoice_amount_quantiles(dedup: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("_q")[1].cast(MONEY).alias("p90"),
         F.col("_q")[2].cast(MONEY).alias("p99"),
     )
+
+
+def excess_approvals(commission_expected: DataFrame, billing: DataFrame, commission_adjustments: DataFrame,
+                     billing_adjustments: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Approvals larger than the variance they explain, by more than the tolerance.
+
+    A commission approval explains the payout's excess over plan (never less
+    than 0); a billing credit explains the contract's shortfall before credits.
+    Approvals naming an entity the audit cannot price (unknown commission or
+    contract) explain nothing. Such approvals are not leaks today, but they can
+    hide one later, or record a credit that was never applied to a bill.
+    """
+    tolerance = F.lit(cfg.tolerance).cast(MONEY)
+
+    def register(approvals: DataFrame, key: str, priced: DataFrame, explained: F.Column, name: str) -> DataFrame:
+        totals = approvals.groupBy(key).agg(F.sum("adjustment_amount").alias("approved_amount"))
+        joined = totals.join(priced.select(key, explained.alias("_explained")), key, "left")
+        explained_amount = F.greatest(F.coalesce(F.col("_explained"), _zero()), _zero())
+        return joined.select(
+            F.lit(name).alias("register"),
+            F.col(key).alias("entity_id"),
+            to_money("approved_amount").alias("approved_amount"),
+            to_money(explained_amount).alias("explained_amount"),
+            to_money(F.col("approved_amount") - explained_amount).alias("excess_amount"),
+        ).where(F.col("excess_amount") > tolerance)
+
+    commissions = register(commission_adjustments, "commission_id", commission_expected, F.col("raw_variance"),
+                           "commission_adjustments")
+    credits = register(billing_adjustments, "contract_id", billing,
+                       F.col("amount_expected") - F.col("amount_billed"), "billing_adjustments")
+    return commissions.unionByName(credits)
+
+
+def segment_leak_exposure(by_account: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Findings per customer segment (as stored; NULL for unknown accounts) and impact class.
+
+    Built on the per-account exposure, so each account, the hot one included,
+    enters the join with accounts as a single row.
+    """
+    return (
+        by_account.join(accounts.select("account_id", "segment"), "account_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("accounts_with_findings"),
+            F.sum("leak_count").cast("bigint").alias("leak_count"),
+            _sum_money("recoverable_cash").alias("recoverable_cash"),
+            _sum_money("overstated_revenue").alias("overstated_revenue"),
+            _sum_money("revenue_at_risk").alias("revenue_at_risk"),
+        )
+    )

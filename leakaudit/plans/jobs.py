@@ -234,3 +234,15 @@ def leak_summary_by_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     from leakaudit.plans.history import leak_summary_by_as_of as by_month
 
     return by_month(_raw(spark, source_dir), DEFAULT_CONFIG)
+
+
+def excess_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
+    a = _audit(spark, source_dir)
+    return insights.excess_approvals(
+        a.commission_expected, a.contract_billing_expected, a.t("commission_adjustments"), a.t("billing_adjustments"), a.cfg
+    )
+
+
+def segment_leak_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    a = _audit(spark, source_dir)
+    return insights.segment_leak_exposure(account_leak_exposure(spark, source_dir), a.t("accounts"))

@@ -236,3 +236,26 @@ def test_empty_audit_has_six_summary_rows(spark):
     assert len(summary) == 6 and all(r["leak_count"] == 0 and r["euro_impact"] is None for r in summary)
     ledger = table(spark, "invoices", []).select(F.lit("x").alias("leak_type"), F.lit("y").alias("entity_id")).where("false")
     assert reports.audit_calibration(audit.findings, ledger).count() == 0
+
+
+def test_excess_approvals(commission_audit, billing_tables, spark):
+    from leakaudit.operators import insights
+
+    billing_audit = Audit(billing_tables)
+    # CM3 was paid 500 over plan and approved 500: explained. CM4 was approved 200 for a 500 excess: explained.
+    # C7 was cut by 40 and credited 40: explained. C1 is fully billed, so a credit on it explains nothing.
+    extra = table(spark, "billing_adjustments", [
+        {"adjustment_id": "BA2", "contract_id": "C1", "adjustment_type": "credit_note", "adjustment_amount": m("75.00"),
+         "approved_date": d("2026-04-01")},
+    ])
+    credits = billing_audit.t("billing_adjustments").unionByName(extra)
+    commission_extra = table(spark, "commission_adjustments", [
+        {"adjustment_id": "CA9", "commission_id": "CM1", "adjustment_type": "spiff", "adjustment_amount": m("50.00"),
+         "approved_date": d("2025-03-01")},
+    ])
+    approvals = commission_audit.t("commission_adjustments").unionByName(commission_extra)
+    out = insights.excess_approvals(
+        commission_audit.commission_expected, billing_audit.contract_billing_expected, approvals, credits
+    )
+    got = {(r["register"], r["entity_id"]): r["excess_amount"] for r in out.collect()}
+    assert got == {("commission_adjustments", "CM1"): m("49.00"), ("billing_adjustments", "C1"): m("75.00")}
