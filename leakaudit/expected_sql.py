@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per query, kept beside the operators they check.
+"""Expected-result SQL for DuckDB, one file per query, kept beside the operators it checks.
 
 Each ``<query>.sql`` states in plain SQL what the query of that name returns,
 over views named after the source tables. Tests run both and compare.
@@ -11,7 +11,7 @@ from importlib import resources
 SQL_PACKAGES = ("leakaudit.operators",)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for package in SQL_PACKAGES:
         for entry in resources.files(package).iterdir():

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same parquet tables and compare results as multisets."""
+"""Run expected-result SQL on DuckDB over the same parquet tables and compare results as multisets."""
 
 from __future__ import annotations
 
