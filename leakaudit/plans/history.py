@@ -13,14 +13,18 @@ import calendar
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakaudit import config as C
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
-from leakaudit.functions import lit_date
+from leakaudit.functions import lit_date, month_diff, to_money
+from leakaudit.operators import reconcile as R
+from leakaudit.operators.staging import StagedTables
 from leakaudit.plans.audit import Audit
-from leakaudit.schemas import columns
+from leakaudit.schemas import MONEY, columns
 from leakaudit.session import fresh_dir
+from leakaudit.sources.tables import empty_like
 
 
 def month_ends(first: date, last: date) -> list[date]:
@@ -71,9 +75,10 @@ def snapshot_at(raw: Mapping[str, DataFrame], t: date) -> dict[str, DataFrame]:
 def leak_summary_by_as_of(
     raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
-    """One scorecard per month end from the first month of activity to the audit date.
+    """One scorecard per month end, running the full audit on each month's snapshot.
 
-    Each month end is its own audit job; its six rows land in their own
+    This is the literal definition; ``leak_summary_over_time`` computes the same
+    rows in one pass and is what the job runs. Each month end is its own audit job; its six rows land in their own
     ``as_of`` partition of ``out_dir``, replacing that partition on a rerun, so
     a stopped run resumes without doubled rows and the plans stay small.
     """
@@ -93,3 +98,210 @@ def leak_summary_by_as_of(
         .select(F.col("as_of").cast("date"), "leak_type", "impact_class", "leak_count", "euro_impact")
         .orderBy("as_of", "impact_class", "leak_type")
     )
+
+
+# Single pass over all month ends.
+#
+# Every table is read once. Facts that only ever become true (a bill repeating a
+# lower id) are counted at the month they first hold and summed cumulatively
+# over the month calendar. Facts that depend on the month (billing totals,
+# approval totals, stage ages, lead existence) expand each candidate entity into
+# the report months, at most one row per month, and carry running totals with a
+# window per entity.
+
+
+def _month_end(c) -> F.Column:
+    return F.last_day(c)
+
+
+def _report_month_ends(cfg: AuditConfig) -> F.Column:
+    starts = F.sequence(lit_date(cfg.history_start.replace(day=1)), lit_date(cfg.as_of.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+    return F.transform(starts, F.last_day)
+
+
+def _calendar(spark, cfg: AuditConfig) -> DataFrame:
+    return spark.range(1).select(F.explode(_report_month_ends(cfg)).alias("t"))
+
+
+def _expand_months(df: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """Each row once per report month end, with the month end as column ``t``."""
+    return df.withColumn("t", F.explode(_report_month_ends(cfg)))
+
+
+def _clip(c, cfg: AuditConfig) -> F.Column:
+    """A month end moved into the report window's first month if earlier."""
+    first = lit_date(month_ends(cfg.history_start, cfg.history_start)[0])
+    return F.when(c.isNotNull(), F.greatest(c, first))
+
+
+def _duplicate_rows(raw: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
+    """(t, count, amount) of bills repeating a lower id, cumulated from the month each is first flagged.
+
+    A bill is flagged at t when it and some lower id of its group were both
+    issued by t, i.e. from the later of its own date and the earliest date
+    among the lower ids.
+    """
+    spark = raw["invoices"].sparkSession
+    bills = R.distinct_invoices(raw["invoices"])
+    lower = Window.partitionBy(*R.BILL_GROUP).orderBy("invoice_id", "invoice_date", "account_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    lower_first = F.min("invoice_date").over(lower)
+    flagged = bills.select(
+        F.when(lower_first.isNotNull(), F.greatest(F.col("invoice_date"), lower_first)).alias("flag_date"), "amount"
+    ).where(F.col("flag_date").isNotNull())
+    firsts = flagged.select(_clip(_month_end("flag_date"), cfg).alias("t"), "amount").where(
+        F.col("t") <= lit_date(month_ends(cfg.history_start, cfg.as_of)[-1])
+    ).groupBy("t").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    running = Window.partitionBy("leak_type").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        F.broadcast(_calendar(spark, cfg)).join(firsts, "t", "left")
+        .withColumn("leak_type", F.lit(C.DUPLICATE_REVENUE))
+        .select("t", "leak_type", F.sum(F.coalesce("n", F.lit(0))).over(running).alias("leak_count"),
+                F.sum("s").over(running).alias("euro_impact"))
+    )
+
+
+def _commission_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
+    """(t, euro_impact) per commission overpaid at t; approvals count from their approval month."""
+    expected = R.commission_expected(
+        staged["commissions"], staged["opportunities"], staged["reps"], staged["commission_plans"],
+        empty_like(staged["commission_adjustments"]),
+    )
+    dates = staged["commissions"].select("commission_id", "opportunity_id", "paid_date").join(
+        staged["opportunities"].select("opportunity_id", "created_date"), "opportunity_id"
+    ).select("commission_id", F.greatest("paid_date", "created_date").alias("seen"))
+    approvals = staged["commission_adjustments"]
+    negative = approvals.where(F.col("adjustment_amount") < 0).select("commission_id").distinct()
+    tolerance = F.lit(cfg.tolerance).cast(MONEY)
+    candidates = expected.where(F.col("raw_variance") > tolerance).select("commission_id").unionByName(negative).distinct()
+    per_month = approvals.select(
+        "commission_id", _clip(_month_end("approved_date"), cfg).alias("t"), "adjustment_amount"
+    ).groupBy("commission_id", "t").agg(F.sum("adjustment_amount").alias("approved"))
+    grid = _expand_months(
+        expected.join(candidates, "commission_id", "left_semi").join(dates, "commission_id"), cfg
+    ).join(per_month, ["commission_id", "t"], "left")
+    running = Window.partitionBy("commission_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    product = F.col("opportunity_amount") * F.col("commission_rate")
+    approved_t = F.coalesce(F.sum("approved").over(running), F.lit(0).cast(MONEY))
+    unexplained = to_money(F.col("commission_paid") - product - approved_t)
+    return (
+        grid.select("t", "seen", unexplained.alias("euro_impact"))
+        .where((_month_end("seen") <= F.col("t")) & (F.col("euro_impact") > tolerance))
+        .select("t", F.lit(C.COMMISSION_OVERPAYMENT).alias("leak_type"), "euro_impact")
+    )
+
+
+def _attribution_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
+    """(t, euro_impact) per won deal whose lead is missing, or not yet created, at t."""
+    leads = staged["leads"].groupBy("lead_id").agg(F.min("created_date").alias("lead_created"))
+    won = staged["opportunities"].where(F.col("is_won") & F.col("close_date").isNotNull()).select(
+        "opportunity_id", "lead_id", "amount", F.greatest("close_date", "created_date").alias("won_on")
+    )
+    candidates = (
+        won.join(leads, "lead_id", "left")
+        .where(F.col("lead_id").isNull() | F.col("lead_created").isNull() | (F.col("lead_created") > F.col("won_on")))
+    )
+    return (
+        _expand_months(candidates, cfg)
+        .where(
+            (_month_end("won_on") <= F.col("t"))
+            & (F.col("lead_id").isNull() | F.col("lead_created").isNull() | (_month_end("lead_created") > F.col("t")))
+        )
+        .select("t", F.lit(C.ATTRIBUTION_GAP).alias("leak_type"), F.col("amount").alias("euro_impact"))
+    )
+
+
+def _stalled_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
+    """(t, euro_impact) per current stage row of an open deal older than ``stall_days`` at t."""
+    history = staged["opportunity_stage_history"].distinct().where(~F.col("stage").isin(*C.CLOSED_STAGES))
+    deals = staged["opportunities"].select("opportunity_id", "created_date", "close_date", "is_closed", "amount")
+    rows = history.join(deals, "opportunity_id").where(
+        F.col("exited_at").isNull() | (F.datediff("exited_at", "entered_at") > cfg.stall_days)
+    )
+    open_at_t = F.col("close_date").isNull() | (F.col("close_date") > F.col("t")) | (F.col("is_closed") == F.lit(False))
+    current_at_t = (F.col("entered_at") <= F.col("t")) & (F.col("exited_at").isNull() | (F.col("exited_at") > F.col("t")))
+    return (
+        _expand_months(rows, cfg)
+        .where(
+            (F.col("created_date") <= F.col("t")) & open_at_t & current_at_t
+            & (F.datediff("t", "entered_at") > cfg.stall_days)
+        )
+        .select("t", F.lit(C.STALLED_DEAL).alias("leak_type"), F.col("amount").alias("euro_impact"))
+    )
+
+
+def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
+    """(t, leak_type, euro_impact) for under-billing and silent churn of each contract at t.
+
+    Per contract and month: the latest billed month of the bills issued so far,
+    the bills counted once per (month, amount) from the first issue of each,
+    and the credits approved so far, all as running totals over the months.
+    """
+    bills = R.distinct_invoices(staged["invoices"])
+    groups = bills.groupBy(*R.BILL_GROUP).agg(F.min("invoice_date").alias("first_issued"))
+    last_end = lit_date(month_ends(cfg.history_start, cfg.as_of)[-1])
+    issued = bills.select("contract_id", _clip(_month_end("invoice_date"), cfg).alias("t"), "period_month").groupBy(
+        "contract_id", "t"
+    ).agg(F.max("period_month").alias("last_billed"))
+    billed = groups.select("contract_id", _clip(_month_end("first_issued"), cfg).alias("t"), "amount").groupBy(
+        "contract_id", "t"
+    ).agg(F.sum("amount").alias("billed"))
+    credits = staged["billing_adjustments"].select(
+        "contract_id", _clip(_month_end("approved_date"), cfg).alias("t"), "adjustment_amount"
+    ).groupBy("contract_id", "t").agg(F.sum("adjustment_amount").alias("credited"))
+    events = issued.join(billed, ["contract_id", "t"], "full_outer").join(credits, ["contract_id", "t"], "full_outer").where(
+        F.col("t") <= last_end
+    )
+    contracts = staged["contracts"].select("contract_id", "start_date", "end_date", "acv", "status")
+    running = Window.partitionBy("contract_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast(MONEY)
+    grid = _expand_months(contracts, cfg).join(events, ["contract_id", "t"], "left").select(
+        "contract_id", "t", "start_date", "end_date", "acv", "status",
+        F.max("last_billed").over(running).alias("last_invoice_month"),
+        F.coalesce(F.sum("billed").over(running), zero).alias("amount_billed"),
+        F.coalesce(F.sum("credited").over(running), zero).alias("approved_reduction"),
+    ).where(F.col("start_date") <= F.col("t"))
+    in_term = F.col("end_date") > F.col("t")
+    status_t = F.when(in_term & F.col("status").isin("Renewed", "Churned"), F.lit("Active")).otherwise(F.col("status"))
+    months = month_diff("start_date", F.least("end_date", "t")) + 1
+    expected = to_money(F.col("acv") * months.cast("int") / 12)
+    churn = (status_t == "Active") & in_term & (F.col("last_invoice_month") < F.date_sub("t", cfg.churn_days))
+    gap = expected - F.col("amount_billed") - F.col("approved_reduction")
+    tolerance = F.lit(cfg.tolerance).cast(MONEY)
+    silent = grid.where(churn).select("t", F.lit(C.SILENT_CHURN).alias("leak_type"), F.col("acv").alias("euro_impact"))
+    under_churn = F.coalesce(churn, F.lit(False)) if cfg.include_never_billed else churn
+    under = grid.where((gap > tolerance) & ~under_churn).select(
+        "t", F.lit(C.UNDER_BILLING).alias("leak_type"), to_money(gap).alias("euro_impact")
+    )
+    return silent.unionByName(under)
+
+
+def leak_summary_over_time(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The scorecard at every month end, in one plan that reads each table once.
+
+    Same rows as ``leak_summary_by_as_of`` (one audit per month end), without
+    repeating the audit per month.
+    """
+    staged = StagedTables(raw)
+    spark = raw["invoices"].sparkSession
+    per_finding = (
+        _commission_rows(staged, cfg)
+        .unionByName(_attribution_rows(staged, cfg))
+        .unionByName(_stalled_rows(staged, cfg))
+        .unionByName(_contract_rows(staged, cfg))
+    )
+    totals = per_finding.groupBy("t", "leak_type").agg(
+        F.count(F.lit(1)).alias("leak_count"), F.sum("euro_impact").alias("euro_impact")
+    ).unionByName(_duplicate_rows(raw, cfg))
+    types = F.array(*[F.struct(F.lit(t).alias("leak_type"), F.lit(c).alias("impact_class")) for t, c, _ in C.LEAK_CATALOG])
+    grid = F.broadcast(_calendar(spark, cfg).select("t", F.explode(types).alias("k")).select("t", "k.leak_type", "k.impact_class"))
+    return (
+        grid.join(totals, ["t", "leak_type"], "left")
+        .select(
+            F.col("t").alias("as_of"), "leak_type", "impact_class",
+            F.coalesce(F.col("leak_count"), F.lit(0)).cast("bigint").alias("leak_count"),
+            to_money("euro_impact").alias("euro_impact"),
+        )
+        .orderBy("as_of", "impact_class", "leak_type")
+    )

@@ -13,6 +13,7 @@ from leakaudit.config import DEFAULT_CONFIG
 from leakaudit.operators import chains, inject, insights, quality, schedules
 from leakaudit.operators import reports as P
 from leakaudit.operators.staging import StagedTables
+from leakaudit.plans import history
 from leakaudit.plans.audit import Audit
 from leakaudit.sources.tables import SourceTables
 
@@ -231,9 +232,7 @@ def invoice_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leak_summary_by_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    from leakaudit.plans.history import leak_summary_by_as_of as by_month
-
-    return by_month(_raw(spark, source_dir), DEFAULT_CONFIG)
+    return history.leak_summary_over_time(_raw(spark, source_dir), DEFAULT_CONFIG)
 
 
 def excess_approvals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,3 +55,14 @@ def test_one_scorecard_per_month_end(spark, tiny_dir):
     assert {r["leak_type"] for r in last} == {
         "commission_overpayment", "under_billing", "silent_churn", "duplicate_revenue", "attribution_gap", "stalled_deal"
     }
+
+
+def test_single_pass_equals_one_audit_per_month(spark, tiny_dir, odd_dir):
+    from compare import normalized
+    from leakaudit.sources.tables import SourceTables
+
+    for folder in (tiny_dir, odd_dir):
+        raw = SourceTables(spark, folder)
+        fast = history.leak_summary_over_time(raw).collect()
+        slow = history.leak_summary_by_as_of(raw).collect()
+        assert normalized(fast) == normalized(slow)
