@@ -24,7 +24,7 @@ from leakaudit.schemas import SOURCE_TABLES, columns
 from leakaudit.session import checkpoint_root, fresh_dir
 from leakaudit.sources import publish as pub
 from leakaudit.sources.load import load_sources
-from leakaudit.sources.tables import SourceTables, table_path
+from leakaudit.sources.tables import SourceTables
 
 MARTS = reports.DETECTORS + ("leak_summary",)
 DETECTOR_KEYS = {name: entity for name, (_, entity) in reports.DETECTOR_ENTITIES.items()}
@@ -224,13 +224,17 @@ def audit_build(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT
 
 
 def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Leak summary, cohort retention and (with a ledger) calibration as CSV folders with a header."""
+    """Leak summary, cohort retention and (with a ledger) calibration as CSV folders with a header.
+
+    Each report has one folder; a rerun commits a new version inside it, which
+    readers take as current (``publish.committed_version``).
+    """
     audit = Audit.from_dir(spark, source_dir)
     root = run_dir(spark, "exports", source_dir)
     report_frames = {"leak_summary": audit.leak_summary, "cohort_retention": audit.cohort_retention}
     if audit.ledger is not None:
         report_frames["audit_calibration"] = audit.calibration()
-    counts = [(name, pub.export_csv(df, f"{root}/{name}", single_file=True)) for name, df in report_frames.items()]
+    counts = [(name, pub.export_csv(df, root, name, single_file=True)[1]) for name, df in report_frames.items()]
     return _counts(spark, counts, "report_name", "row_count")
 
 
@@ -238,7 +242,7 @@ def sources_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The canonical tables as CSV with a header in declared column order."""
     raw = SourceTables(spark, source_dir)
     root = run_dir(spark, "csv", source_dir)
-    counts = [(name, pub.export_csv(raw[name].select(*columns(name)), table_path(root, name, "csv"))) for name in SOURCE_TABLES]
+    counts = [(name, pub.export_csv(raw[name].select(*columns(name)), root, name)[1]) for name in SOURCE_TABLES]
     return _counts(spark, counts, "table_name", "rows_written")
 
 

@@ -52,15 +52,20 @@ def read_published_or(spark: SparkSession, root: str, name: str, empty: DataFram
     return spark.read.schema(empty.schema).parquet(path) if path else empty
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write df as CSV with a header, replacing the folder; returns the rows written.
+def export_csv(df: DataFrame, root: str, name: str, single_file: bool = False) -> tuple[str, int]:
+    """Write df as CSV with a header as the next version of ``name``; returns its path and row count.
 
+    Like published tables, a rerun adds a new committed version rather than
+    deleting the old one; ``committed_version`` names the current folder.
     ``single_file`` is for small reports only: it funnels the rows through one task.
     """
-    observed = Observation("export")
+    spark = df.sparkSession
+    taken = [int(v[len(VERSION_PREFIX):]) for v in _versions(spark, root, name)]
+    path = f"{root}/{name}/{VERSION_PREFIX}{(max(taken) + 1 if taken else 1):06d}"
+    observed = Observation(f"export_{name}")
     out = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_csv(out.coalesce(1) if single_file else out, path)
-    return int(observed.get["rows"])
+    write_csv(out.coalesce(1) if single_file else out, path, mode="errorifexists")
+    return path, int(observed.get["rows"])
 
 
 def merge_by_key(batch: DataFrame, root: str, name: str, key: str) -> tuple[str, int]:

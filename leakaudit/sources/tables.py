@@ -45,14 +45,14 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header in the frame's column order; NULL is an empty field.
 
     Leading and trailing blanks are kept (Spark's writer trims them by
     default), so text survives the round trip exactly.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)

@@ -25,7 +25,7 @@ def test_sources_csv_round_trip(spark, tiny_dir):
     root = runs.run_dir(spark, "csv", tiny_dir)
     for name in SOURCE_TABLES:
         assert counts[name] == raw[name].count()
-        back = read_csv(spark, table_path(root, name, "csv"), SOURCE_SCHEMAS[name])
+        back = read_csv(spark, pub.committed_version(spark, root, name), SOURCE_SCHEMAS[name])
         assert _multiset(back) == _multiset(raw[name])
 
 
@@ -59,7 +59,7 @@ def test_report_export_round_trip(spark, tiny_dir):
     from leakaudit.plans.audit import Audit
 
     summary = Audit.from_dir(spark, tiny_dir).leak_summary
-    back = read_csv(spark, f"{root}/leak_summary", summary.schema)
+    back = read_csv(spark, pub.committed_version(spark, root, "leak_summary"), summary.schema)
     assert _multiset(back) == _multiset(summary)
 
 
