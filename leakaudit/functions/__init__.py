@@ -48,6 +48,20 @@ def day_diff(start: ColumnLike, end: ColumnLike) -> Column:
     return F.datediff(col(end), col(start))
 
 
+def date_diff_unit(unit: str, start: ColumnLike, end: ColumnLike) -> Column:
+    """Whole ``day`` or ``month`` boundaries crossed from start to end."""
+    if unit == "day":
+        return day_diff(start, end)
+    if unit == "month":
+        return month_diff(start, end)
+    raise ValueError(f"unsupported unit {unit!r}")
+
+
+def months_inclusive(start: ColumnLike, end: ColumnLike) -> Column:
+    """Months from the start month through the end month, both counted."""
+    return month_diff(start, end) + 1
+
+
 def date_offset(d: ColumnLike, n: int, unit: str = "day", direction: str = "sub") -> Column:
     """Move a date by n days or months, forwards ('add') or backwards ('sub')."""
     d = col(d)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
-from leakaudit.functions import day_diff, lit_date, month_diff, to_money, year_month
+from leakaudit.functions import day_diff, lit_date, months_inclusive, to_money, year_month
 from leakaudit.schemas import MONEY
 
 INVOICE_COLUMNS = ["invoice_id", "contract_id", "account_id", "invoice_date", "period_month", "amount"]
@@ -107,7 +107,7 @@ def contract_billing_expected(
     )
     approved = billing_adjustments.groupBy("contract_id").agg(F.sum("adjustment_amount").alias("approved_reduction"))
     cap = F.least(F.col("end_date"), lit_date(cfg.as_of))
-    months = (month_diff("start_date", cap) + 1).cast("int")
+    months = months_inclusive("start_date", cap).cast("int")
     zero = F.lit(0).cast(MONEY)
     return (
         contracts.select("contract_id", "account_id", "status", "start_date", "end_date", "acv")

@@ -15,6 +15,25 @@ from leakaudit.schemas import LEDGER_SCHEMA, LEDGER_TABLE, SOURCE_SCHEMAS, SOURC
 from leakaudit.sources import files
 
 
+def map_to_canonical(df: DataFrame, table: str, mapping: Mapping[str, object]) -> DataFrame:
+    """Map a foreign export onto a canonical table: its columns, in order, with declared types.
+
+    ``mapping`` gives, per canonical column, the export's column name or a
+    Column expression; unmapped canonical columns become NULL. Values are cast
+    with ``try_cast``, so a value of the wrong shape becomes NULL (and is then
+    caught by the required-value checks) instead of failing the whole job.
+    """
+    out = []
+    for field in SOURCE_SCHEMAS[table].fields:
+        source = mapping.get(field.name)
+        if source is None:
+            expr = F.lit(None)
+        else:
+            expr = F.col(source) if isinstance(source, str) else source
+        out.append(expr.try_cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
 class MissingTableError(FileNotFoundError):
     """A required source table is absent."""
 

@@ -31,3 +31,25 @@ def test_year_month(spark):
     df = spark.createDataFrame([(d("2025-05-31"),)], "a date")
     assert df.select(year_month("a")).first()[0] == "2025-05"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_date_diff_unit_and_inclusive_months(spark):
+    from leakaudit.functions import date_diff_unit, months_inclusive
+
+    df = spark.createDataFrame([(d("2026-01-31"), d("2026-03-01"))], "a date, b date")
+    row = df.select(date_diff_unit("day", "a", "b"), date_diff_unit("month", "a", "b"), months_inclusive("a", "b")).first()
+    assert tuple(row) == (29, 2, 3)
+
+
+def test_map_to_canonical(spark):
+    from decimal import Decimal
+
+    from leakaudit.schemas import SOURCE_SCHEMAS
+    from leakaudit.sources.tables import map_to_canonical
+
+    # A made-up export with its own column names and text-typed values.
+    export = spark.createDataFrame([("P1", "Gold", "0.125", "x")], "code string, label string, pct string, junk string")
+    mapped = map_to_canonical(export, "commission_plans", {"commission_plan_id": "code", "plan_name": "label",
+                                                           "commission_rate": F.col("pct")})
+    assert mapped.schema == SOURCE_SCHEMAS["commission_plans"]
+    assert tuple(mapped.first()) == ("P1", "Gold", Decimal("0.1250"), None)
