@@ -32,7 +32,8 @@ def commission_overpayments(expected: DataFrame, cfg: AuditConfig = DEFAULT_CONF
     )
 
 
-def billing_gap(billing: DataFrame | None = None) -> Column:
+def billing_gap() -> Column:
+    """Expected billing not covered by bills or approved credits."""
     return F.col("amount_expected") - F.col("amount_billed") - F.col("approved_reduction")
 
 

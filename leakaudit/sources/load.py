@@ -12,9 +12,6 @@ from leakaudit.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from leakaudit.sources import files
 from leakaudit.sources.tables import MissingTableError, table_path
 
-QUARANTINE_SCHEMA = "table_name string, raw_row string, problem string"
-
-
 def _raw_frame(spark: SparkSession, path: str, table: str, fmt: str) -> DataFrame:
     """The delivered rows before typing: parquet as stored, CSV with every field as text."""
     if fmt == "parquet":

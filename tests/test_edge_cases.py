@@ -259,3 +259,30 @@ def test_excess_approvals(commission_audit, billing_tables, spark):
     )
     got = {(r["register"], r["entity_id"]): r["excess_amount"] for r in out.collect()}
     assert got == {("commission_adjustments", "CM1"): m("49.00"), ("billing_adjustments", "C1"): m("75.00")}
+
+
+def test_quality_checks_report_bad_rows(spark):
+    from leakaudit.operators import quality
+
+    # Made-up rows: a repeated key, a missing key, an off-vocabulary segment and a dangling plan.
+    accounts = table(spark, "accounts", [
+        {"account_id": "A1", "account_name": "One", "segment": "SMB", "created_date": d("2024-01-01")},
+        {"account_id": "A1", "account_name": "One again", "segment": "smb", "created_date": d("2024-01-01")},
+        {"account_id": None, "account_name": "Nobody", "segment": None, "created_date": d("2024-01-01")},
+    ])
+    reps = table(spark, "reps", [{"rep_id": "R1", "rep_name": "Rep", "commission_plan_id": "CP9", "hire_date": d("2024-01-01")}])
+    plans = table(spark, "commission_plans", [{"commission_plan_id": "CP1", "plan_name": "Base", "commission_rate": m("0.1")}])
+    assert [tuple(r) for r in quality.check_unique(accounts, "account_id").collect()] == [("A1", 2)]
+    assert quality.check_not_null(accounts, "account_id").count() == 1
+    assert [tuple(r) for r in quality.check_accepted_values(accounts, "segment", ("SMB", "Mid-Market", "Enterprise")).collect()] == [("smb", 1)]
+    assert [tuple(r) for r in quality.check_relationships(reps, "commission_plan_id", plans).collect()] == [("CP9", 1)]
+    report = {(r["table_name"], r["column_name"], r["check_name"]): r["failures"]
+              for r in quality.quality_report(tables(spark, accounts=[
+                  {"account_id": "A1", "account_name": "x", "segment": "SMB", "created_date": d("2024-01-01")},
+                  {"account_id": "A1", "account_name": "x", "segment": "Strategic", "created_date": d("2024-01-01")},
+              ], reps=[{"rep_id": "R1", "rep_name": "Rep", "commission_plan_id": "CP9", "hire_date": d("2024-01-01")}])).collect()}
+    assert len(report) == 35
+    assert report[("accounts", "account_id", "unique")] == 1
+    assert report[("accounts", "segment", "accepted_values")] == 1
+    assert report[("reps", "commission_plan_id", "relationships")] == 1
+    assert report[("invoices", "invoice_id", "not_null")] == 0

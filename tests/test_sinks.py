@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from factory import tables
 from leakaudit.plans import runs
 from leakaudit.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -88,4 +86,3 @@ def test_source_load_counts(spark, tiny_dir):
     for name in SOURCE_TABLES:
         assert rows[name]["rows_read"] == rows[name]["rows_loaded"] == raw[name].count()
         assert rows[name]["rows_quarantined"] == 0
-    assert F is not None
