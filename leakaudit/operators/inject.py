@@ -138,7 +138,7 @@ def plant_stalled_deals(
     The exit of the stage that ended latest before it moves to the same date,
     so the history stays continuous. Exact repeated history rows count once.
     """
-    hist = history.select(*columns("opportunity_stage_history")).distinct()
+    hist = history.select(*columns("opportunity_stage_history")).repartition("opportunity_id").distinct()
     open_deals = opportunities.where((F.col("is_closed") == 0) & sampled("stall", "opportunity_id", rate)).select(
         "opportunity_id", "amount"
     )

@@ -131,7 +131,7 @@ def stall_threshold_sweep(
 
 def stage_funnel(history: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Per stage as stored: distinct deals that entered it and how many of them were won."""
-    entered = history.select("opportunity_id", "stage").distinct()
+    entered = history.select("opportunity_id", "stage").repartition("opportunity_id").distinct()
     won = opportunities.select("opportunity_id", "is_won")
     return entered.join(won, "opportunity_id", "left").groupBy("stage").agg(
         F.count(F.lit(1)).alias("deals_entered"),

@@ -136,10 +136,12 @@ def opportunity_current_stage(history: DataFrame, cfg: AuditConfig = DEFAULT_CON
 
     The closing row of a closed deal is current too. The latest entered_at is
     deliberately not the criterion: a current row may be older than the deal's
-    exited rows.
+    exited rows. Rows are partitioned by deal before the repeat removal, so the
+    join with the deals that follows needs no second shuffle.
     """
     return (
         history.where(F.col("exited_at").isNull())
+        .repartition("opportunity_id")
         .distinct()
         .select(
             "opportunity_id",

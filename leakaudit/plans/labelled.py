@@ -65,7 +65,9 @@ def clean_base(
     rates = reps.select("rep_id", "commission_plan_id").join(
         F.broadcast(plans.select("commission_plan_id", "commission_rate")), "commission_plan_id"
     )
-    history = raw["opportunity_stage_history"].select(*columns("opportunity_stage_history")).distinct()
+    history = raw["opportunity_stage_history"].select(*columns("opportunity_stage_history")).repartition(
+        "opportunity_id"
+    ).distinct()
     current = (
         history.where(F.col("exited_at").isNull())
         .groupBy("opportunity_id")

@@ -39,3 +39,17 @@ def test_results_ignore_partitioning(spark, tiny_dir):
     left = normalized(Audit(scattered).findings.collect())
     right = normalized(Audit(one).findings.collect())
     assert left == right
+
+
+@pytest.mark.parametrize("name,shuffles", [("contract_billing_expected", 3), ("stalled_deals", 2), ("duplicate_invoices", 1)])
+def test_sort_merge_plans_shuffle_each_input_once(spark, tiny_dir, name, shuffles):
+    """With broadcasts off, as for large tables, each input crosses the network once."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, tiny_dir))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == shuffles
