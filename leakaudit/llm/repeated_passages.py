@@ -22,7 +22,6 @@ from leakaudit.llm.tables import documents_of, shuffle_partitions
 from leakaudit.llm.words import batches_by_size, split_words, windows
 
 WINDOW_WORDS = 13
-_COVERED = pa.schema([("doc_id", pa.int64()), ("mark", pa.int32()), ("starts", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))])
 
 
@@ -46,32 +45,43 @@ def _window_packer(size: int, n: int):
     return pack_windows
 
 
-def _per_document(docs, marks, places):
-    """A row for each document with the starts of its windows that go."""
+def _repeater(n: int):
+    def repeated(batches):
+        """Of one slice of all hashes, the occurrences that a smaller document holds too, sliced by document."""
+        found, late = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["hashes"] is None:
+                    late.append(unpack(row))
+                else:
+                    found.append((np.frombuffer(row["hashes"], dtype=np.uint64), *unpack(row)))
+        if found:
+            hashes, docs, marks, places = (np.concatenate(x) for x in zip(*found))
+            found.clear()
+            again = docs > leaders(hashes, docs)
+            late.append((docs[again], marks[again], places[again]))
+        if late:
+            docs, marks, places = _in_order(late)
+            yield packed_batch(list(outgoing(None, docs, marks, places, n)))
+
+    return repeated
+
+
+def _in_order(parts):
+    docs, marks, places = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((places, marks, docs))
-    docs, marks, places = docs[order], marks[order], places[order].astype(np.int32)
-    begins = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1])])
-    cuts = np.r_[begins, len(docs)].tolist()
-    starts = [places[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(docs[begins]), pa.array(marks[begins]), pa.array(starts, pa.binary())], schema=_COVERED)
-
-
-def _repeated(batches):
-    """All occurrences of one slice of the hashes: those that a smaller document holds too."""
-    found = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            docs, marks, places = unpack(row)
-            if row["hashes"] is None:
-                yield _per_document(docs, marks, places)
-            else:
-                found.append((np.frombuffer(row["hashes"], dtype=np.uint64), docs, marks, places))
-    if found:
-        hashes, docs, marks, places = (np.concatenate(x) for x in zip(*found))
-        found.clear()
-        late = docs > leaders(hashes, docs)
-        if late.any():
-            yield _per_document(docs[late], marks[late], places[late])
+    return docs[order], marks[order], places[order].astype(np.int32)
+
+
+def _per_document(batches):
+    """A row for each document with the starts of its windows that go."""
+    parts = [unpack(row) for batch in batches for row in batch.to_pylist()]
+    if parts:
+        docs, marks, places = _in_order(parts)
+        begins = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1])])[: len(docs)]
+        cuts = np.r_[begins, len(docs)].tolist()
+        starts = [places[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[begins]), pa.array(marks[begins]), pa.array(starts, pa.binary())], names=["doc_id", "mark", "starts"])
 
 
 def _cutter(size: int):
@@ -82,7 +92,7 @@ def _cutter(size: int):
                 words = (text or "").encode().split()
                 n, removed = len(words), []
                 if starts:
-                    at = np.unique(np.concatenate([np.frombuffer(s, dtype=np.int32) for s in starts])).astype(np.int64)
+                    at = np.frombuffer(starts, dtype=np.int32).astype(np.int64)
                     breaks = np.flatnonzero(np.diff(at) > size)
                     removed = list(zip(at[np.r_[0, breaks + 1]].tolist(), (at[np.r_[breaks, len(at) - 1]] + size).tolist()))
                     for begin, end in reversed(removed):
@@ -98,8 +108,8 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW_WORDS) ->
     n = shuffle_partitions(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.hash("text").alias("mark"))
     packed = texts.where("doc_id IS NOT NULL").mapInArrow(_window_packer(size, n), PACKED)
-    repeated = by_slice(packed, n).mapInArrow(_repeated, "doc_id long, mark int, starts binary")
-    per_document = repeated.groupBy("doc_id", "mark").agg(F.collect_list("starts").alias("starts"))
+    repeated = by_slice(packed, n).mapInArrow(_repeater(n), PACKED)
+    per_document = by_slice(repeated, n).mapInArrow(_per_document, "doc_id long, mark int, starts binary")
     rows = texts.join(per_document, ["doc_id", "mark"], "left").select("doc_id", "text", "starts")
     return rows.mapInArrow(_cutter(size), "doc_id long, kept_text string, n_words long, n_removed long, removed array<struct<begin:long,end:long>>")
 
