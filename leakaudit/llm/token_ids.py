@@ -21,6 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from leakaudit.llm.words import text_bytes
+
 MOST_PIECES = 600_000
 _CLOSING = b".,;:!?"
 _ENDS_WORD = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
@@ -89,7 +91,8 @@ class TextEncoder:
 
     def encode_column(self, column: pa.Array) -> list[bytes]:
         """For each whole text, its ids as little-endian unsigned 32-bit integers. NULL has none."""
-        column = column.fill_null("").cast(pa.large_string())
+        data, offsets = text_bytes(column)  # from 0, which Arrow's text functions need
+        column = pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data))
         lowered = pc.replace_substring(pc.ascii_lower(column), "\n", " ")
         pieces = pc.split_pattern(lowered, " ")
         found = pc.list_flatten(pieces).dictionary_encode()
