@@ -23,13 +23,10 @@ def distinct_invoices(invoices: DataFrame) -> DataFrame:
     The rows are first hash-partitioned by contract_id. Every later step on
     invoices (the repeat removal, the duplicate ranking, the per-contract
     billing totals) groups by a superset of contract_id, so the whole chain
-    runs on this one shuffle. The explicit contract filter (the column is
-    required) keeps every branch's scan identical, so one query reuses a
-    single shuffle of the invoices for duplicates and billing alike.
+    runs on this one shuffle. Invoices that name no contract stay in.
     """
     return (
         invoices.select(*INVOICE_COLUMNS)
-        .where(F.col("contract_id").isNotNull())
         .repartition("contract_id")
         .distinct()
     )

@@ -133,12 +133,6 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_references(StagedTables(_raw(spark, source_dir)))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    a = _audit(spark, source_dir)
-    keys = {name: entity for name, (_, entity) in P.DETECTOR_ENTITIES.items()}
-    return quality.quality_report(a.staged, a.detector_outputs(), keys, a.leak_summary)
-
-
 # Schedules and sampling.
 
 def invoice_schedule(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -203,9 +203,12 @@ def audit_build(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT
     failing quality rule is published, not raised; a calibration failure is
     raised, and only when a ledger is present.
     """
-    loaded = {t.name: t.loaded for t in load_sources(spark, source_dir)}
-    audit = Audit(loaded, cfg, ledger=SourceTables(spark, source_dir).ledger)
+    sources = load_sources(spark, source_dir)
+    audit = Audit({t.name: t.loaded for t in sources}, cfg, ledger=SourceTables(spark, source_dir).ledger)
     root = run_dir(spark, "audit", source_dir)
+    # What could not be read as declared is not audited, so it is published to be counted and mended.
+    for table in sources:
+        pub.publish_table(table.quarantined, f"{root}/_quarantine", table.name)
     shared = _persist_shared(audit)
     try:
         publish_marts(audit, root)
@@ -223,11 +226,25 @@ def audit_build(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT
     return reports.findings({n: published[n] for n in reports.DETECTORS})
 
 
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every declared rule, publish the report as a table and return it as published.
+
+    The detectors run once: their results are written, then checked and summed up from there.
+    """
+    audit = Audit.from_dir(spark, source_dir)
+    root = run_dir(spark, "quality", source_dir)
+    for name, df in audit.detector_outputs().items():
+        pub.publish_table(df, root, name)
+    detected = {name: pub.read_published(spark, root, name) for name in reports.DETECTORS}
+    report = quality.quality_report(audit.staged, detected, DETECTOR_KEYS, reports.leak_summary(reports.findings(detected)))
+    pub.publish_table(report, root, "quality_report")
+    return pub.read_published(spark, root, "quality_report")
+
+
 def report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leak summary, cohort retention and (with a ledger) calibration as CSV folders with a header.
 
-    Each report has one folder; a rerun commits a new version inside it, which
-    readers take as current (``publish.committed_version``).
+    Each report has one folder, which a rerun replaces.
     """
     audit = Audit.from_dir(spark, source_dir)
     root = run_dir(spark, "exports", source_dir)

@@ -27,6 +27,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, jsource = _fs(spark, source)
+    _, jtarget = _fs(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jsource, jtarget):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, jpath = _fs(spark, path)

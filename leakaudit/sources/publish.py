@@ -1,43 +1,63 @@
 """Publishing tables so that a rerun or a restart never leaves mixed or doubled results.
 
-Each publish writes a complete new version folder ``<root>/<name>/v=NNNNNN``.
-Spark's committer marks a finished write with ``_SUCCESS``; readers take the
-newest version carrying that marker. A write stopped part-way leaves an
-unmarked folder that no reader ever sees, and the next run simply writes the
-next version. Older versions stay until an operator prunes them.
+The folder ``<root>/<name>`` holds exactly one version, so any reader can open it.
+A new version is written in full beside it, under ``<root>/_versions/<name>``, and then
+swapped in by renaming; the replaced one moves aside and stays until an operator prunes it.
+A write stopped part-way never becomes public, and a swap stopped between its two
+renames is finished by the next reader or writer of this module.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakaudit.sources import files
 from leakaudit.sources.tables import write_csv
 
-VERSION_PREFIX = "v="
+_REPLACED = "-replaced"
 
 
-def _versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    return [d for d in files.list_dirs(spark, f"{root}/{name}") if d.startswith(VERSION_PREFIX)]
+def _finish_swap(spark: SparkSession, root: str, name: str) -> None:
+    """Make the newest complete version public if a stopped swap left none."""
+    versions = f"{root}/_versions/{name}"
+    if files.exists(spark, f"{root}/{name}"):
+        return
+    done = [v for v in files.list_dirs(spark, versions) if files.exists(spark, f"{versions}/{v}/_SUCCESS")]
+    if done:
+        files.rename(spark, f"{versions}/{max(done, key=lambda v: (v.removesuffix(_REPLACED), not v.endswith(_REPLACED)))}", f"{root}/{name}")
 
 
 def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
-    done = [v for v in _versions(spark, root, name) if files.exists(spark, f"{root}/{name}/{v}/_SUCCESS")]
-    return f"{root}/{name}/{max(done)}" if done else None
+    """The public folder of a table, or None if it was never published."""
+    _finish_swap(spark, root, name)
+    return f"{root}/{name}" if files.exists(spark, f"{root}/{name}/_SUCCESS") else None
+
+
+def _publish(df: DataFrame, root: str, name: str, write: Callable[[DataFrame, str], None]) -> tuple[str, int]:
+    spark = df.sparkSession
+    _finish_swap(spark, root, name)
+    versions, public = f"{root}/_versions/{name}", f"{root}/{name}"
+    taken = [int(v.removesuffix(_REPLACED)) for v in files.list_dirs(spark, versions)]
+    number = max(taken, default=0) + 1
+    new = f"{versions}/{number + 1:06d}"
+    observed = Observation(f"publish_{name}")
+    write(df.observe(observed, F.count(F.lit(1)).alias("rows")), new)
+    if files.exists(spark, public):
+        files.rename(spark, public, f"{versions}/{number:06d}{_REPLACED}")
+    files.rename(spark, new, public)
+    spark.catalog.refreshByPath(public)
+    return public, int(observed.get["rows"])
 
 
 def publish_table(df: DataFrame, root: str, name: str) -> tuple[str, int]:
-    """Write df as the next version of table ``name``; returns its path and row count.
+    """Write df as table ``name`` in place of its last version; returns its path and row count.
 
     The row count is observed during the write itself, with no second pass.
     """
-    spark = df.sparkSession
-    taken = [int(v[len(VERSION_PREFIX):]) for v in _versions(spark, root, name)]
-    path = f"{root}/{name}/{VERSION_PREFIX}{(max(taken) + 1 if taken else 1):06d}"
-    observed = Observation(f"publish_{name}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return path, int(observed.get["rows"])
+    return _publish(df, root, name, lambda out, path: out.write.parquet(path))
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,30 +73,23 @@ def read_published_or(spark: SparkSession, root: str, name: str, empty: DataFram
 
 
 def export_csv(df: DataFrame, root: str, name: str, single_file: bool = False) -> tuple[str, int]:
-    """Write df as CSV with a header as the next version of ``name``; returns its path and row count.
+    """Write df as CSV with a header in place of the last export; returns its path and row count.
 
-    Like published tables, a rerun adds a new committed version rather than
-    deleting the old one; ``committed_version`` names the current folder.
     ``single_file`` is for small reports only: it funnels the rows through one task.
     """
-    spark = df.sparkSession
-    taken = [int(v[len(VERSION_PREFIX):]) for v in _versions(spark, root, name)]
-    path = f"{root}/{name}/{VERSION_PREFIX}{(max(taken) + 1 if taken else 1):06d}"
-    observed = Observation(f"export_{name}")
-    out = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_csv(out.coalesce(1) if single_file else out, path, mode="errorifexists")
-    return path, int(observed.get["rows"])
+    return _publish(df, root, name, lambda out, path: write_csv(out.coalesce(1) if single_file else out, path))
 
 
 def merge_by_key(batch: DataFrame, root: str, name: str, key: str) -> tuple[str, int]:
-    """Upsert a delivered batch into a stored table by key and publish the result as a new version.
+    """Upsert a delivered batch into a stored table by key and publish the result.
 
-    Rows of the batch replace stored rows with the same key; new keys are
-    added. Rows repeated in the batch count once, so merging the same batch
-    again, or re-running after a stop, adds nothing.
+    Rows of the batch replace stored rows with the same key; new keys are added. Of several
+    rows with one key the batch's last one counts, by its columns in order, so that merging the
+    same batch again, or re-running after a stop, changes nothing.
     """
     spark = batch.sparkSession
-    incoming = batch.dropDuplicates([key])
+    last = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in batch.columns if c != key])
+    incoming = batch.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth")
     current = read_published_or(spark, root, name, batch.where(F.lit(False)))
     kept = current.join(incoming.select(key), key, "left_anti")
     return publish_table(kept.unionByName(incoming), root, name)

@@ -9,7 +9,7 @@ from leakaudit.plans import jobs
 from leakaudit.plans.audit import Audit
 from leakaudit.sources.tables import SourceTables
 
-BATCH_QUERIES = ["findings", "quality_report", "account_leak_exposure", "active_acv_by_month", "stall_threshold_sweep",
+BATCH_QUERIES = ["findings", "account_leak_exposure", "active_acv_by_month", "stall_threshold_sweep",
                  "cohort_retention_by_segment", "missing_invoice_periods", "monthly_billed_revenue"]
 
 

@@ -36,12 +36,40 @@ def test_publish_reruns_replace(spark, tiny_dir):
         assert pub.read_published(spark, root, name).count() == count
 
 
-def test_unfinished_version_is_never_read(spark):
+def test_public_folder_holds_one_version(spark):
     root = fresh_dir(spark, "publish-test")
-    df = spark.range(3).withColumnRenamed("id", "x")
-    pub.publish_table(df, root, "t")
-    os.makedirs(f"{root.removeprefix('file:')}/t/v=000099", exist_ok=True)
+    for rows in (5, 3):
+        pub.publish_table(spark.range(rows), root, "t")
+        pub.export_csv(spark.range(rows), root, "c")
+    assert spark.read.parquet(f"{root}/t").columns == ["id"]
+    assert spark.read.parquet(f"{root}/t").count() == spark.read.option("header", True).csv(f"{root}/c").count() == 3
+
+
+def test_stopped_publish_leaves_one_whole_version(spark):
+    root = fresh_dir(spark, "publish-test")
+    pub.publish_table(spark.range(3), root, "t")
+    local = root.removeprefix("file:")
+    os.makedirs(f"{local}/_versions/t/000099")  # a write that never finished
     assert pub.read_published(spark, root, "t").count() == 3
+    spark.range(4).write.parquet(f"{root}/_versions/t/000100")
+    os.rename(f"{local}/t", f"{local}/_versions/t/000099-replaced")  # stopped between the two renames
+    assert pub.read_published(spark, root, "t").count() == 4
+    pub.publish_table(spark.range(6), root, "t")
+    assert spark.read.parquet(f"{root}/t").count() == 6
+
+
+def test_quality_report_is_published(spark, tiny_dir):
+    report = runs.quality_report(spark, tiny_dir)
+    stored = spark.read.parquet(f"{runs.run_dir(spark, 'quality', tiny_dir)}/quality_report")
+    assert report.count() == stored.count() == 49
+
+
+def test_invoices_without_contract_stay(spark):
+    from leakaudit.operators.reconcile import invoices_dedup
+
+    invoices = spark.sql("""SELECT 'I1' invoice_id, CAST(NULL AS string) contract_id, 'A' account_id,
+        DATE'2026-01-02' invoice_date, DATE'2026-01-01' period_month, CAST(5 AS decimal(18,2)) amount""")
+    assert invoices_dedup(invoices).count() == 1
 
 
 def test_merge_is_idempotent(spark, tiny_dir):
