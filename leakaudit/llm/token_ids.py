@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from leakaudit.llm.words import text_bytes
 
-MOST_PIECES = 200_000
+MOST_PIECES = 100_000
 _CLOSING = b".,;:!?"
 _ENDS_WORD = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 

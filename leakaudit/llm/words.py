@@ -112,7 +112,7 @@ def windows(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
     return mix((sums[at + size] - sums[at]) * inverse[at]), at
 
 
-def batches_by_size(batches, column: str, most: int = 2 << 20):
+def batches_by_size(batches, column: str, most: int = 2_000_000):
     """Cut record batches so that the texts of each hold about ``most`` bytes; a longer text comes alone, whole."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
@@ -124,3 +124,4 @@ def batches_by_size(batches, column: str, most: int = 2 << 20):
             total += size
         if begin < len(sizes):
             yield batch.slice(begin)
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
