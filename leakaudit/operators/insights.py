@@ -323,3 +323,66 @@ def segment_leak_exposure(by_account: DataFrame, accounts: DataFrame) -> DataFra
             _sum_money("revenue_at_risk").alias("revenue_at_risk"),
         )
     )
+
+
+def deal_to_cash(opportunities: DataFrame, contracts: DataFrame, invoices: DataFrame, commissions: DataFrame) -> DataFrame:
+    """Per deal what was sold, contracted, billed and paid as commission; ``invoices`` are without duplicate bills.
+
+    A deal appears if it is won or any contract or commission names it, known or not. Each
+    source is summed on its own before the sums meet, so none multiplies another's rows.
+    """
+    original = F.col("renewal_of").isNull()
+    sold = opportunities.where("is_won").select("opportunity_id", "is_won", F.col("amount").alias("sold_amount"))
+    contracted = contracts.groupBy("opportunity_id").agg(
+        F.count(F.when(original, 1)).alias("contract_count"), F.sum(F.when(original, F.col("acv"))).alias("contracted_acv")
+    )
+    bills = invoices.groupBy("contract_id").agg(F.count(F.lit(1)).alias("invoice_count"), F.sum("amount").alias("billed_amount"))
+    billed = contracts.select("contract_id", "opportunity_id").join(bills, "contract_id").drop("contract_id")
+    paid = commissions.groupBy("opportunity_id").agg(
+        F.count(F.lit(1)).alias("commission_count"), F.sum("commission_amount").alias("commission_paid")
+    )
+    parts = sold
+    for part in (contracted, billed, paid):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    money = lambda name: F.sum(name).cast(MONEY).alias(name)
+    return parts.groupBy("opportunity_id").agg(
+        F.coalesce(F.max("is_won"), F.lit(False)).alias("is_won"), money("sold_amount"),
+        count("contract_count"), money("contracted_acv"), count("invoice_count"), money("billed_amount"),
+        count("commission_count"), money("commission_paid"),
+    )
+
+
+def acv_bridge_by_month(contracts: DataFrame, roots: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Started, expanded, contracted and ended value between each month's opening and closing ACV.
+
+    Contracts of one renewal chain are one customer relation. A contract's value at a month end
+    is that month's closing and the next one's opening, so one aggregate compares both days.
+    """
+    window_first, window_last = month_start(lit_date(cfg.history_start)), month_start(lit_date(cfg.as_of))
+    first = F.greatest(month_start("start_date"), F.add_months(window_first, -1))
+    last = F.least(F.add_months(month_start("end_date"), -1), window_last)
+    in_force = contracts.where(first <= last).join(roots.select("contract_id", "root_contract_id"), "contract_id", "left").select(
+        F.coalesce("root_contract_id", "contract_id").alias("relation"), "acv",
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("day"),
+    )
+    both_days = F.array(
+        F.struct(F.col("day").alias("month"), F.lit(None).cast(MONEY).alias("opening"), F.col("acv").alias("closing")),
+        F.struct(F.add_months("day", 1).alias("month"), F.col("acv").alias("opening"), F.lit(None).cast(MONEY).alias("closing")),
+    )
+    relations = in_force.select("relation", F.inline(both_days)).groupBy("relation", "month").agg(
+        F.sum("opening").alias("opening"), F.sum("closing").alias("closing")
+    )
+    change = F.col("closing") - F.col("opening")
+    moves = {
+        "opening_acv": F.col("opening"),
+        "started_acv": F.when(F.col("opening").isNull(), F.col("closing")),
+        "expansion_acv": F.when(change > 0, change),
+        "contraction_acv": F.when(change < 0, -change),
+        "ended_acv": F.when(F.col("closing").isNull(), F.col("opening")),
+        "closing_acv": F.col("closing"),
+    }
+    totals = relations.groupBy("month").agg(*[F.sum(value).alias(name) for name, value in moves.items()])
+    return F.broadcast(_report_months(contracts.sparkSession, cfg)).join(totals, "month", "left").select(
+        "month", *[F.coalesce(F.col(name), F.lit(0)).cast(MONEY).alias(name) for name in moves]
+    )

@@ -239,3 +239,13 @@ def excess_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_leak_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     a = _audit(spark, source_dir)
     return insights.segment_leak_exposure(account_leak_exposure(spark, source_dir), a.t("accounts"))
+
+
+def deal_to_cash(spark: SparkSession, source_dir: str) -> DataFrame:
+    a = _audit(spark, source_dir)
+    return insights.deal_to_cash(a.t("opportunities"), a.t("contracts"), a.invoices_dedup, a.t("commissions"))
+
+
+def acv_bridge_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    contracts = _audit(spark, source_dir).t("contracts")
+    return insights.acv_bridge_by_month(contracts, chains.renewal_chain_roots(contracts))
