@@ -63,7 +63,7 @@ def commission_expected(
     approved = commission_adjustments.groupBy("commission_id").agg(
         F.sum("adjustment_amount").alias("approved_adjustment")
     )
-    plans = F.broadcast(commission_plans.select("commission_plan_id", "commission_rate"))
+    plans = commission_plans.select("commission_plan_id", "commission_rate")
     product = F.col("opportunity_amount") * F.col("commission_rate")
     approved_or_zero = F.coalesce(F.col("approved_adjustment"), F.lit(0).cast(MONEY))
     return (
