@@ -34,8 +34,11 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return keep_one_of_each_group(docs)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Documents are linked if their five-word shingles have a Jaccard similarity of 0.8 or more.
+    """
+    return keep_one_of_each_group(docs, size=5, percent=80)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
