@@ -5,6 +5,8 @@ line above ``ratio`` is boilerplate (menus, footers, licence notes) and goes fro
 every page of that host; the same line stays on hosts where it is rare.
 
 Lines are compared without blanks at their ends, and a page counts once for each line.
+Pages of a host with equal whole texts count as one page, so copies of a page don't make
+its content boilerplate; pages without a text count as one too.
 Lines without a word always stay. A line must also be on at least ``least_pages`` pages,
 so that small hosts keep their text. Rows without a host or text stay as they are.
 """
@@ -29,11 +31,13 @@ def _line_key(line):
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """host, line (a 64-bit hash), pages with the line, pages of the host."""
-    pages = documents.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string")).where("host IS NOT NULL")
+    """host, line (a 64-bit hash), different pages with the line, different pages of the host."""
+    texts = documents.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string")).where("host IS NOT NULL")
     lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    # Copies are found by hashes, so only these and the hashes of lines are shuffled, never texts.
+    pages = texts.select("host", F.xxhash64("text").alias("page"), lines.alias("lines")).groupBy("host", "page").agg(F.first("lines").alias("lines"))
     # Partial counts are added up before the shuffle, so a large host sends one row for each line and task.
-    counts = pages.select("host", F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    counts = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     return counts.join(totals, "host").where((F.col("pages") > ratio * F.col("host_pages")) & (F.col("line") != _line_key(F.lit(""))))
 
