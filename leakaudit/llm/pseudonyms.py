@@ -6,8 +6,8 @@ a card number keeps a right check digit, a date stays a date of the calendar. Eq
 values get equal pseudonyms in every document, so records stay linked, and whoever has
 the key can undo it.
 
-Kinds: payment cards (13 to 19 digits, valid check digit), telephone numbers with a North American
-area code, IPv4 addresses, dates (2026-05-31, 31.05.2026, 5/31/2026) and e-mail addresses, whose name part
+Kinds: payment cards (13 to 19 digits, valid check digit), telephone numbers with a
+three-digit area code (any code after +1 or in brackets, else one that is valid in North America), IPv4 addresses, dates (2026-05-31, 31.05.2026, 5/31/2026) and e-mail addresses, whose name part
 is permuted letter for letter. All other text stays as it is. NULL and empty texts stay so.
 """
 
@@ -34,7 +34,7 @@ VALUES = re.compile(
     r"|(?<![\w.-])(?P<iso>\d{4}-\d\d-\d\d)(?![\w-])"
     r"|(?<![\w./])(?P<dotted>\d\d?\.\d\d?\.\d{4})(?![\w])"
     r"|(?<![\w./])(?P<slashed>\d\d?/\d\d?/\d{4})(?![\w/])"
-    r"|(?<![\w+])(?P<phone>(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})(?![\w-])"
+    r"|(?<![\w+])(?P<phone>(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4})(?![\w-])"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])",
     re.ASCII,
 )
@@ -138,7 +138,8 @@ def pseudonym(text: str, kind: str, permute: Permutation, undo: bool = False) ->
     digits = "".join(c for c in text if c.isdigit())
     if kind == "phone":
         country, own = digits[:-10], digits[-10:]
-        bases = [8, 10, 10, 8, *[10] * 6]  # area codes and exchanges begin with 2 to 9
+        # Area codes and exchanges that begin with 2 to 9 stay so, and those with 0 or 1 too: a number has one pseudonym however it is written.
+        bases = [(8 if c > "1" else 2) if i in (0, 3) else 10 for i, c in enumerate(own)]
         values = [int(c) - 2 * (b == 8) for c, b in zip(own, bases)]
         new = [d + 2 * (b == 8) for d, b in zip(_digits(change(*_mixed(values, bases), "phone"), bases), bases)]
         return _refill(text, country + "".join(map(str, new)))
