@@ -4,9 +4,10 @@ Each kind of value is validated, read as a number below the size of its format,
 permuted there by a keyed Feistel network. The result has the same format and is valid again:
 a card number keeps a right check digit, a date stays a date of the calendar. Equal
 values get equal pseudonyms in every document, so records stay linked, and whoever has
-the key can undo it.
+the key can undo it. Only a card whose pseudonym would run together with a number beside it
+gets another one there.
 
-Kinds: payment cards (13 to 19 digits, valid check digit), telephone numbers with a
+Kinds: payment cards (13 to 19 digits, valid check digit, also with other numbers beside them), telephone numbers with a
 three-digit area code (any code after +1 or in brackets, else one that is valid in North America), IPv4 addresses, dates (2026-05-31, 31.05.2026, 5/31/2026) and e-mail addresses, whose name part
 is permuted letter for letter. All other text stays as it is. NULL and empty texts stay so.
 """
@@ -34,10 +35,11 @@ VALUES = re.compile(
     r"|(?<![\w.-])(?P<iso>\d{4}-\d\d-\d\d)(?![\w-])"
     r"|(?<![\w./])(?P<dotted>\d\d?\.\d\d?\.\d{4})(?![\w])"
     r"|(?<![\w./])(?P<slashed>\d\d?/\d\d?/\d{4})(?![\w/])"
-    r"|(?<![\w+])(?P<phone>(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4})(?![\w-])"
-    r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])",
+    r"|(?<![\w+])(?P<phone>(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}|(?:1[ .-]?)?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4})(?![\w-])",
     re.ASCII,
 )
+#: Digits with single blanks or hyphens between them, which may hold cards and short numbers beside them.
+DIGIT_RUN = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,}(?![\w-])", re.ASCII)
 _MAY_HOLD = re.compile(r"@|\d[\d ./()-]{6}")
 
 
@@ -150,19 +152,56 @@ def pseudonym(text: str, kind: str, permute: Permutation, undo: bool = False) ->
     return _refill(text, new + _check_digit(new))
 
 
+def _card_places(run: str) -> list[tuple[int, int]]:
+    """Where a run of digits holds card numbers: the longest parts between separators that pass the Luhn test, the first of equal ones."""
+    groups = [m.span() for m in re.finditer(r"[0-9]+", run)]
+    parts = []
+    for i, (begin, _) in enumerate(groups):
+        n = 0
+        for a, end in groups[i:]:
+            n += end - a
+            if n > 19:
+                break
+            if n > 12:
+                parts.append((-n, begin, end))
+    found: list[tuple[int, int]] = []
+    for _, begin, end in sorted(parts):
+        digits = re.sub("[ -]", "", run[begin:end])
+        if all(end <= a or b <= begin for a, b in found) and _check_digit(digits[:-1]) == digits[-1]:
+            found.append((begin, end))
+    return sorted(found)
+
+
+def _replace_cards(run: str, permute: Permutation, undo: bool) -> tuple[str, int]:
+    """The run with all its card numbers replaced, and how many there were."""
+    places = _card_places(run)
+    while places:
+        for begin, end in places:
+            run = run[:begin] + pseudonym(run[begin:end], "card", permute, undo) + run[end:]
+        if _card_places(run) == places:  # else the new digits would be read as other cards and couldn't be undone
+            break
+    return run, len(places)
+
+
 def replace_values(text: str | None, permute: Permutation, undo: bool = False) -> tuple[str | None, int]:
     """The text with every valid value replaced, and how many there were."""
     if not text or not _MAY_HOLD.search(text):
         return text, 0
-    count = 0
+    count, out, done = 0, [], 0
 
-    def new(match: re.Match) -> str:
+    def cards(match: re.Match) -> str:
         nonlocal count
-        value = pseudonym(match[0], match.lastgroup, permute, undo)
-        count += value is not None
-        return match[0] if value is None else value
+        run, n = _replace_cards(match[0], permute, undo)
+        count += n
+        return run
 
-    return VALUES.sub(new, text), count
+    for match in VALUES.finditer(text):
+        value = pseudonym(match[0], match.lastgroup, permute, undo)
+        if value is not None:
+            count += 1
+            out += [DIGIT_RUN.sub(cards, text[done : match.start()]), value]
+            done = match.end()
+    return "".join([*out, DIGIT_RUN.sub(cards, text[done:])]), count
 
 
 def _replacer(key: str):
