@@ -7,8 +7,10 @@ consistent: whatever stands for one value of the item stands for it everywhere i
 the run. A document is contaminated by an item if consistent runs hold at least
 ``share`` of the item's windows.
 
-Any capitalised word may be a name, so windows with more placeholders than other words are
-no evidence and are left out. An item with fewer words than a window is one window; one with
+Any capitalised word may be a name, so a template with more placeholders than other words is
+no evidence. Such windows count only if they match word for word, whatever the case of the letters;
+texts in capitals and items made of names or numbers are found by these. The share is
+taken of all windows of the item or of those with a usable template, whichever is larger. An item with fewer words than a window is one window; one with
 fewer than four words is too short to be matched. NULL texts match nothing.
 
 The benchmark is sent to all tasks in blocks of bounded size; a larger one takes more passes.
@@ -57,17 +59,66 @@ class Template:
     def slots(self) -> np.ndarray:
         return self.shape < 104
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes, at = windows(self.shape, self.first, size)
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all windows the hashes of their templates and of their words, where they start, and whether the template is evidence."""
+        shapes, at = windows(self.shape, self.first, size)
         slots = np.r_[0, np.cumsum(self.slots)]
-        solid = 2 * (slots[at + size] - slots[at]) <= size
-        return hashes[solid], at[solid]
+        return shapes, windows(self.value, self.first, size)[0], at, 2 * (slots[at + size] - slots[at]) <= size
+
+
+class Lookup:
+    """Hashes with their places, sorted by hash."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order]
+        self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each index into ``hashes`` with each place that has the same hash."""
+        likely = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
+        low, high = np.searchsorted(self.hashes, hashes[likely]), np.searchsorted(self.hashes, hashes[likely], "right")
+        times = high - low
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        return np.repeat(likely, times), self.places[np.repeat(low, times) + nth]
 
 
 def _unit_hashes() -> np.ndarray:
     return np.sort(split_words(pa.array([UNITS])).hashes(lower=True))
 
 
+def _lower_letters() -> np.ndarray:
+    """The small letter of each character beyond ASCII that has one of the same length in UTF-8."""
+    table = np.arange(1 << 16)
+    for c in [*range(0x80, 0xD800), *range(0xE000, 1 << 16)]:
+        small = chr(c).lower()
+        if len(small) == 1 and len(small.encode()) == len(chr(c).encode()):
+            table[c] = ord(small)
+    return table
+
+
+_LOWER_LETTERS = _lower_letters()
+
+
+def _lower_beyond_ascii(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with small letters for capital ones of two or three bytes; A to Z stay."""
+    out = data.copy()
+    for length, first, last in ((2, 0xC2, 0xDF), (3, 0xE0, 0xEF)):
+        at = np.flatnonzero((data >= first) & (data <= last))
+        at = at[at + length <= len(data)]
+        letter = data[at].astype(np.int64) & (0x3F >> (length - 1))
+        for i in range(1, length):
+            letter = letter << 6 | data[at + i] & 0x3F
+        small = _LOWER_LETTERS[letter]
+        at, small = at[small != letter], small[small != letter]
+        for i in range(length - 1, 0, -1):
+            out[at + i] = 0x80 | small & 0x3F
+            small = small >> 6
+        out[at] = (0xC0 if length == 2 else 0xE0) | small
+    return out
+
+
 def template_of(column: pa.Array) -> Template:
     words = split_words(column)
     if not len(words.starts):
@@ -76,7 +127,7 @@ def template_of(column: pa.Array) -> Template:
     for _ in range(3):
         ends -= (ends > starts + 1) & _PUNCTUATION[words.data[ends - 1]]
         starts += (ends > starts + 1) & _PUNCTUATION[words.data[starts]]
-    value = Words(words.data, words.offsets, starts, ends, words.first).hashes(lower=True)
+    value = Words(_lower_beyond_ascii(words.data), words.offsets, starts, ends, words.first).hashes(lower=True)
     initial, second = words.data[starts], words.data[np.minimum(starts + 1, len(words.data) - 1)]
     number = (initial >= 48) & (initial <= 57)
     name = ((initial >= 65) & (initial <= 90)) | ((initial == 0xC3) & (second >= 0x80) & (second <= 0x9E))
@@ -94,37 +145,38 @@ class Benchmark:
         self.template = template_of(pa.array(texts, pa.string()))
         lengths = np.diff(self.template.first)
         item_of = np.repeat(np.arange(len(lengths)), lengths)
-        self.by_size, self.n_windows = {}, np.zeros(len(lengths), dtype=np.int64)
+        self.by_size, self.n_windows, self.n_solid = {}, np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+        self.words, self.solid = np.zeros(len(item_of), dtype=np.uint64), np.zeros(len(item_of), dtype=bool)
         for size in np.unique(np.minimum(lengths[lengths >= LEAST_WORDS], WINDOW)).tolist():
-            hashes, at = self.template.windows(size)
+            shapes, words, at, solid = self.template.windows(size)
             own = np.minimum(lengths[item_of[at]], WINDOW) == size
-            hashes, at = hashes[own], at[own]
-            order = np.argsort(hashes, kind="stable")
-            maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-            maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            self.by_size[size] = hashes[order], at[order], maybe
+            shapes, words, at, solid = shapes[own], words[own], at[own], solid[own]
+            self.by_size[size] = Lookup(shapes[solid], at[solid]), Lookup(words, at)
+            self.words[at], self.solid[at] = words, solid
             self.n_windows += np.bincount(item_of[at], minlength=len(lengths))
+            self.n_solid += np.bincount(item_of[at[solid]], minlength=len(lengths))
         self.item_of = item_of
 
     def matches(self, column: pa.Array, share: float) -> list[dict]:
         """A row for each text and item that contaminates it."""
         texts = template_of(column)
         found = []
-        for size, (hashes, places, maybe) in self.by_size.items():
-            own, at = texts.windows(size)
-            likely = maybe[own >> np.uint64(64 - _FILTER_BITS)]
-            own, at = own[likely], at[likely]
-            low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
-            times = high - low
-            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            found.append(np.stack([np.repeat(at, times), places[np.repeat(low, times) + nth], np.full(times.sum(), size)]))
+        for size, (by_shape, by_words) in self.by_size.items():
+            shapes, words, at, solid = texts.windows(size)
+            same, place = by_words.pairs(words)
+            found.append(np.stack([at[same], place, np.full(len(same), size), np.ones(len(same), np.int64)]))
+            usable = np.flatnonzero(solid)
+            like, place = by_shape.pairs(shapes[usable])
+            like = usable[like]
+            changed = words[like] != self.words[place]
+            found.append(np.stack([at[like], place, np.full(len(like), size), np.zeros(len(like), np.int64)])[:, changed])
         if not found or not sum(x.shape[1] for x in found):
             return []
-        at, place, size = np.concatenate(found, axis=1)
+        at, place, size, same = np.concatenate(found, axis=1)
         text = np.searchsorted(texts.first, at, "right") - 1
         item = self.item_of[place]
         order = np.lexsort((at, at - place, item, text))
-        at, place, size, text, item = (x[order] for x in (at, place, size, text, item))
+        at, place, size, same, text, item = (x[order] for x in (at, place, size, same, text, item))
         change = lambda *keys: np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True]).tolist()
         good: dict[tuple[int, int], list] = {}
         runs = change(text, item, at - place)
@@ -136,11 +188,12 @@ class Benchmark:
                 good.setdefault((int(text[a]), int(item[a])), []).append((a, b, bool((here == there).all())))
         out = []
         for (i, j), parts in good.items():
-            n = len(np.unique(np.concatenate([place[a:b] for a, b, _ in parts])))
-            if n >= share * self.n_windows[j]:
+            places = np.unique(np.concatenate([place[a:b] for a, b, _ in parts]))
+            n, total = max(((len(places), int(self.n_windows[j])), (int(self.solid[places].sum()), int(self.n_solid[j]))), key=lambda x: x[0] / max(1, x[1]))
+            if n >= share * total:
                 begin = min(int(at[a]) for a, _, _ in parts) - int(texts.first[i])
                 end = max(int(at[b - 1] + size[b - 1]) for _, b, _ in parts) - int(texts.first[i])
-                out.append({"text": i, "item_id": self.item_ids[j], "windows_found": n, "item_windows": int(self.n_windows[j]), "begin_word": begin, "end_word": end, "exact": all(e for *_, e in parts)})
+                out.append({"text": i, "item_id": self.item_ids[j], "windows_found": n, "item_windows": total, "begin_word": begin, "end_word": end, "exact": all(e for *_, e in parts)})
         return out
 
 
