@@ -1,6 +1,6 @@
 """Benchmark decontamination by templates, so that re-parameterised questions are found too.
 
-Numbers, names and units become typed placeholders: "Ann ran 5 km" and "Bob ran 7
+Numbers (also prices and negative ones), names and units become typed placeholders: "Ann ran 5 km" and "Bob ran 7
 miles" have one template. Windows of ``WINDOW`` template words of all documents are
 looked up among those of the benchmark. A run of matching windows counts only if its slots are
 consistent: whatever stands for one value of the item stands for it everywhere in
@@ -18,6 +18,7 @@ The benchmark is sent to all tasks in blocks of bounded size; a larger one takes
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -119,6 +120,20 @@ def _lower_beyond_ascii(data: np.ndarray) -> np.ndarray:
     return out
 
 
+#: Written before the digits of a number: minus and plus signs and the common currency signs, the longer ones in UTF-8.
+_SIGNS = [sign.encode() for sign in "-+$\u2212\u2013\u00a2\u00a3\u00a4\u00a5" + "".join(map(chr, range(0x20A0, 0x20D0)))]
+_SIGNED_NUMBER = re.compile(b"(?:" + b"|".join(map(re.escape, _SIGNS)) + rb"){1,2}[.,(]?[0-9]")
+
+
+def _are_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words begin with a digit, or with a currency sign, a minus or both before one ("$5", "-3", "-\u20ac.50")."""
+    number = (data[starts] >= 48) & (data[starts] <= 57)
+    for word in np.flatnonzero(np.isin(data[starts], [sign[0] for sign in _SIGNS]) & (ends > starts + 1)).tolist():
+        begin = data[starts[word] : min(ends[word], starts[word] + 10)].tobytes()
+        number[word] = bool(_SIGNED_NUMBER.match(begin))
+    return number
+
+
 def template_of(column: pa.Array) -> Template:
     words = split_words(column)
     if not len(words.starts):
@@ -129,7 +144,7 @@ def template_of(column: pa.Array) -> Template:
         starts += (ends > starts + 1) & _PUNCTUATION[words.data[starts]]
     value = Words(_lower_beyond_ascii(words.data), words.offsets, starts, ends, words.first).hashes(lower=True)
     initial, second = words.data[starts], words.data[np.minimum(starts + 1, len(words.data) - 1)]
-    number = (initial >= 48) & (initial <= 57)
+    number = _are_numbers(words.data, starts, ends)
     name = ((initial >= 65) & (initial <= 90)) | ((initial == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     unit = np.r_[False, number[:-1]] & np.isin(value, _unit_hashes())
     unit[words.first[:-1][words.first[:-1] < len(unit)]] = False
