@@ -2,10 +2,10 @@
 
 Numbers (also prices and negative ones), names and units become typed placeholders: "Ann ran 5 km" and "Bob ran 7
 miles" have one template. Windows of ``WINDOW`` template words of all documents are
-looked up among those of the benchmark. A run of matching windows counts only if its slots are
-consistent: whatever stands for one value of the item stands for it everywhere in
-the run. A document is contaminated by an item if consistent runs hold at least
-``share`` of the item's windows.
+looked up among those of the benchmark. Windows with the item's own words always count. The other
+matching windows of a run count only if their slots are consistent: whatever stands for one value of
+the item stands for it in all of them. A document is contaminated by an item if the windows that
+count are at least ``share`` of the item's.
 
 Any capitalised word may be a name, so a template with more placeholders than other words is
 no evidence. Such windows count only if they match word for word, whatever the case of the letters;
@@ -193,22 +193,28 @@ class Benchmark:
         order = np.lexsort((at, at - place, item, text))
         at, place, size, same, text, item = (x[order] for x in (at, place, size, same, text, item))
         change = lambda *keys: np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True]).tolist()
-        good: dict[tuple[int, int], list] = {}
+        good: dict[tuple[int, int], list[np.ndarray]] = {}
         runs = change(text, item, at - place)
         for a, b in zip(runs, runs[1:]):
-            covered = np.unique((place[a:b, None] + np.arange(size[a])).ravel())
-            slots = covered[self.template.slots[covered]]
-            here, there = self.template.value[slots], texts.value[slots + (at[a] - place[a])]
-            if len(np.unique(here)) == len(np.unique(np.stack([here, there]), axis=1).T):
-                good.setdefault((int(text[a]), int(item[a])), []).append((a, b, bool((here == there).all())))
+            kept = np.arange(a, b)
+            changed = kept[same[a:b] == 0]
+            if len(changed):
+                covered = np.unique((place[changed, None] + np.arange(size[a])).ravel())
+                slots = covered[self.template.slots[covered]]
+                here, there = self.template.value[slots], texts.value[slots + (at[a] - place[a])]
+                if len(np.unique(here)) != len(np.unique(np.stack([here, there]), axis=1).T):
+                    kept = kept[same[a:b] == 1]
+            if len(kept):
+                good.setdefault((int(text[a]), int(item[a])), []).append(kept)
         out = []
         for (i, j), parts in good.items():
-            places = np.unique(np.concatenate([place[a:b] for a, b, _ in parts]))
+            kept = np.concatenate(parts)
+            places = np.unique(place[kept])
             n, total = max(((len(places), int(self.n_windows[j])), (int(self.solid[places].sum()), int(self.n_solid[j]))), key=lambda x: x[0] / max(1, x[1]))
             if n >= share * total:
-                begin = min(int(at[a]) for a, _, _ in parts) - int(texts.first[i])
-                end = max(int(at[b - 1] + size[b - 1]) for _, b, _ in parts) - int(texts.first[i])
-                out.append({"text": i, "item_id": self.item_ids[j], "windows_found": n, "item_windows": total, "begin_word": begin, "end_word": end, "exact": all(e for *_, e in parts)})
+                begin = int(at[kept].min()) - int(texts.first[i])
+                end = int((at[kept] + size[kept]).max()) - int(texts.first[i])
+                out.append({"text": i, "item_id": self.item_ids[j], "windows_found": n, "item_windows": total, "begin_word": begin, "end_word": end, "exact": bool(same[kept].all())})
         return out
 
 
