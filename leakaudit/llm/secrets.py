@@ -12,6 +12,7 @@ Spans count code points from 0, end exclusive. NULL and empty texts have none.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,15 @@ MARGIN = 7.0
 LEAST_LENGTH = 16
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
-_CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}(?![^\x00-\x7F])"
+_CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+(?![^\x00-\x7F])"
 _CUT = "\x01"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """All matches as (start, rank, kind, end, value), in order."""
     # Matches are set between marks; the pieces' lengths then give the places.
@@ -42,8 +48,18 @@ def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
         span = F.struct(state["at"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), piece.alias("value"))
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
-    return F.when(F.size(pieces) > 1, F.aggregate(pieces, start, add, lambda state: state["found"])).otherwise(none)
+    def placed(pieces: Column) -> Column:
+        # Adding to a list copies it, so blocks of pieces, each beginning outside a match, have short lists of their own.
+        block = (2 * F.ceil(F.sqrt(F.size(pieces)) / 2)).cast("int")
+
+        def add_block(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+            return _with(F.aggregate(F.slice(pieces, first, block), start, add), lambda own: F.struct(own["at"].alias("at"), F.concat(state["found"], own["found"]).alias("found")))
+
+        begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.when(F.size(pieces) > 1, F.aggregate(F.sequence(F.lit(1), F.size(pieces), block), begin, add_block, lambda state: state["found"])).otherwise(none)
+
+    return _with(pieces, placed)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -55,9 +71,10 @@ def pattern_spans(text: Column) -> Column:
 
 def _pair_numbers(text: Column) -> Column:
     """All pairs of neighbouring characters as numbers, through the characters' places in the alphabet."""
-    first = F.sequence(F.lit(1), F.char_length(text) - 1)
-    place = lambda c: F.instr(F.lit(_ALPHABET), c) - 1
-    return F.transform(first, lambda i: place(F.substr(text, i, F.lit(1))) * len(_ALPHABET) + place(F.substr(text, i + 1, F.lit(1))))
+    # The text is split once; taking characters by their place would walk from its start each time.
+    places = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(_ALPHABET), c) - 1)
+    pairs = F.zip_with(places, F.slice(places, F.lit(2), F.greatest(F.size(places) - 1, F.lit(0))), lambda a, b: a * len(_ALPHABET) + b)
+    return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
 def train_model(samples: DataFrame) -> list[float]:
