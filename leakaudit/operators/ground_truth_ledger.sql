@@ -85,8 +85,8 @@ positions AS (
     FROM inv_dedup d LEFT JOIN contracts c ON c.contract_id = d.contract_id
 ),
 removed AS (
-    SELECT invoice_id FROM positions
-    WHERE ((status = 'Active' AND n_invoices >= 6 AND (('0x' || substr(md5('silent' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 500) AND from_end <= 3 + (('0x' || substr(md5('silent_size' || ':' || contract_id), 1, 8))::BIGINT % 10000) % 3) OR ((n_invoices >= 4 AND (('0x' || substr(md5('underbill' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 400 AND NOT coalesce((status = 'Active' AND n_invoices >= 6 AND (('0x' || substr(md5('silent' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 500), FALSE)) AND from_end = 1)
+    SELECT r.invoice_id FROM inv_ranked r JOIN positions p USING (contract_id, period_month, amount)
+    WHERE ((status = 'Active' AND n_invoices >= 6 AND (('0x' || substr(md5('silent' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 500) AND from_end <= 3 + (('0x' || substr(md5('silent_size' || ':' || contract_id), 1, 8))::BIGINT % 10000) % 3) OR ((n_invoices >= 4 AND (('0x' || substr(md5('underbill' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 400 AND NOT coalesce((status = 'Active' AND n_invoices >= 6 AND (('0x' || substr(md5('silent' || ':' || contract_id), 1, 8))::BIGINT % 10000) < 500), FALSE)) AND from_end = 1 AND rn = 1)
 ),
 cut_rows AS (
     SELECT invoice_id, CAST(CAST((CASE WHEN (CAST(amount * 100 AS BIGINT) * (10 + ((('0x' || substr(md5('credit_size' || ':' || contract_id), 1, 8))::BIGINT % 10000) // 3) % 16)) >= 0 THEN (2*(CAST(amount * 100 AS BIGINT) * (10 + ((('0x' || substr(md5('credit_size' || ':' || contract_id), 1, 8))::BIGINT % 10000) // 3) % 16)) + 100) // (2*100) ELSE -((2*(-(CAST(amount * 100 AS BIGINT) * (10 + ((('0x' || substr(md5('credit_size' || ':' || contract_id), 1, 8))::BIGINT % 10000) // 3) % 16))) + 100) // (2*100)) END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS cut FROM positions

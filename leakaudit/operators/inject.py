@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leakaudit import config as C
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
 from leakaudit.functions import lit_date, rate_threshold, sampled, to_money, unit_bucket
-from leakaudit.operators.reconcile import INVOICE_COLUMNS, invoices_dedup
+from leakaudit.operators.reconcile import BILL_GROUP, INVOICE_COLUMNS
 from leakaudit.schemas import columns
 
 LEDGER_ROW_COLUMNS = ["leak_type", "impact_class", "entity_type", "entity_id", "euro_impact"]
@@ -166,154 +166,120 @@ def plant_stalled_deals(
 
 
 # Invoices.
+#
+# Who is chosen and what changes depends on a contract's bills alone. ``invoice_positions`` therefore marks every
+# stored row once, in one shuffle by contract, and each planting is a filter and a projection over these rows.
 
 def invoice_positions(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Deduplicated invoices with their contract's status, invoice count and position from the end.
+    """All stored invoice rows with their place among their contract's bills, counted from the latest.
 
-    ``from_end = 1`` is the latest billed month. One shuffle by contract_id
-    serves the deduplication, the count and the ordering.
+    Rows of the same contract, month and amount are one bill (``from_end``); ``is_bill`` marks the lowest id among
+    them, ``copy`` numbers rows that repeat each other in every column. ``n_invoices`` counts the contract's bills.
     """
-    bills = invoices_dedup(invoices)
-    per_contract = Window.partitionBy("contract_id")
-    from_end = per_contract.orderBy(F.col("period_month").desc(), F.col("invoice_id").desc())
-    status = contracts.select("contract_id", "status", "acv")
+    lowest = F.min("invoice_id").over(Window.partitionBy(*BILL_GROUP))
+    contract = Window.partitionBy("contract_id")
+    from_end = F.dense_rank().over(contract.orderBy(F.col("period_month").desc(), F.col("_lowest").desc(), "amount"))
+    copy = F.row_number().over(Window.partitionBy(*BILL_GROUP, "invoice_id", "account_id", "invoice_date").orderBy("invoice_id"))
     return (
-        bills.withColumn("n_invoices", F.count(F.lit(1)).over(per_contract))
-        .withColumn("from_end", F.row_number().over(from_end))
-        .join(status, "contract_id", "left")
+        invoices.select(*INVOICE_COLUMNS).repartition("contract_id")
+        .withColumn("_lowest", lowest)
+        .withColumn("copy", copy)
+        .withColumn("from_end", from_end)
+        .withColumn("n_invoices", F.max("from_end").over(contract))
+        .withColumn("is_bill", F.col("invoice_id") == F.col("_lowest"))
+        .drop("_lowest")
+        .join(contracts.select("contract_id", "status", "acv"), "contract_id", "left")
     )
 
 
 def silent_targets(rate: float = SILENT_RATE) -> Column:
     """Active contracts with at least 6 invoices, chosen for silent churn."""
-    return (F.col("status") == "Active") & (F.col("n_invoices") >= 6) & sampled("silent", "contract_id", rate)
+    return F.coalesce((F.col("status") == "Active") & (F.col("n_invoices") >= 6) & sampled("silent", "contract_id", rate), F.lit(False))
 
 
-def underbill_targets(rate: float = UNDERBILL_RATE, silent_rate: float = SILENT_RATE) -> Column:
-    return (F.col("n_invoices") >= 4) & sampled("underbill", "contract_id", rate) & ~F.coalesce(
-        silent_targets(silent_rate), F.lit(False)
-    )
+def underbill_targets(rate: float = UNDERBILL_RATE) -> Column:
+    return F.coalesce((F.col("n_invoices") >= 4) & sampled("underbill", "contract_id", rate) & ~silent_targets(), F.lit(False))
 
 
-def credit_targets(
-    rate: float = CREDIT_RATE, silent_rate: float = SILENT_RATE, underbill_rate: float = UNDERBILL_RATE
-) -> Column:
-    return (
-        (F.col("n_invoices") >= 5)
-        & sampled("credit", "contract_id", rate)
-        & ~F.coalesce(silent_targets(silent_rate), F.lit(False))
-        & ~F.coalesce(underbill_targets(underbill_rate, silent_rate), F.lit(False))
-    )
+def credit_targets(rate: float = CREDIT_RATE) -> Column:
+    return F.coalesce((F.col("n_invoices") >= 5) & sampled("credit", "contract_id", rate) & ~silent_targets() & ~underbill_targets(), F.lit(False))
 
 
-def _drop_invoices(invoices: DataFrame, removed: DataFrame) -> DataFrame:
-    return invoices.select(*INVOICE_COLUMNS).join(removed.select("invoice_id"), "invoice_id", "left_anti").select(
-        *INVOICE_COLUMNS
-    )
+def _one_row_each(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("is_bill") & (F.col("copy") == 1))
 
 
-def plant_silent_churn(
-    contracts: DataFrame, invoices: DataFrame, rate: float = SILENT_RATE, positions: DataFrame | None = None
-) -> Planted:
-    """Remove the last 3 to 5 invoices of about 5% of Active contracts with at least 6.
+def _silent_months() -> Column:
+    """Rows of the bills that a silent churn lacks, with all their repeats, so that none takes a bill's place."""
+    return silent_targets() & (F.col("from_end") <= 3 + unit_bucket("silent_size", "contract_id") % 3)
 
-    ``positions`` may pass precomputed ``invoice_positions`` of the same tables.
-    """
-    pos = positions if positions is not None else invoice_positions(contracts, invoices)
-    target = silent_targets(rate)
-    n = 3 + unit_bucket("silent_size", "contract_id") % 3
-    removed = pos.where(target & (F.col("from_end") <= n))
+
+def _unbilled_month() -> Column:
+    return underbill_targets() & (F.col("from_end") == 1) & F.col("is_bill")
+
+
+def _credited_cut() -> Column:
+    """What an approved credit takes off a bill, or NULL."""
+    size = unit_bucket("credit_size", "contract_id")
+    percent = 10 + (F.floor(size / 3).cast("bigint") % 16)
+    return F.when(credit_targets() & F.col("is_bill") & (F.col("from_end") <= 2 + size % 3), to_money(F.col("amount") * percent / 100))
+
+
+def plant_silent_churn(positions: DataFrame) -> Planted:
+    """Remove the last 3 to 5 bills of about 5% of Active contracts with at least 6."""
     rows = _ledger_rows(
-        pos.where(target & (F.col("from_end") == 1)), C.SILENT_CHURN, C.OVERSTATED_REVENUE, "contract",
+        _one_row_each(positions).where(silent_targets() & (F.col("from_end") == 1)), C.SILENT_CHURN, C.OVERSTATED_REVENUE, "contract",
         F.col("contract_id"), F.col("acv"),
     )
-    return Planted(_drop_invoices(invoices, removed), rows)
+    return Planted(positions.where(~_silent_months()).select(*INVOICE_COLUMNS), rows)
 
 
-def plant_under_billing(
-    contracts: DataFrame,
-    invoices: DataFrame,
-    rate: float = UNDERBILL_RATE,
-    silent_rate: float = SILENT_RATE,
-    counted_on: DataFrame | None = None,
-    positions: DataFrame | None = None,
-) -> Planted:
-    """Remove the last invoice of about 4% of contracts with at least 4, never a silent-churn target.
-
-    Targets and positions are taken from ``counted_on`` (the clean invoices,
-    by default ``invoices``), so an earlier planting cannot change who is chosen.
-    """
-    pos = positions if positions is not None else invoice_positions(
-        contracts, counted_on if counted_on is not None else invoices
-    )
-    removed = pos.where(underbill_targets(rate, silent_rate) & (F.col("from_end") == 1))
+def plant_under_billing(positions: DataFrame) -> Planted:
+    """Remove the last invoice of about 4% of contracts with at least 4, never a silent-churn target."""
     rows = _ledger_rows(
-        removed, C.UNDER_BILLING, C.POTENTIALLY_RECOVERABLE_CASH, "contract", F.col("contract_id"), F.col("amount")
+        _one_row_each(positions).where(_unbilled_month()), C.UNDER_BILLING, C.POTENTIALLY_RECOVERABLE_CASH, "contract",
+        F.col("contract_id"), F.col("amount"),
     )
-    return Planted(_drop_invoices(invoices, removed), rows)
+    return Planted(positions.where(~_unbilled_month()).select(*INVOICE_COLUMNS), rows)
 
 
-def plant_approved_credits(
-    contracts: DataFrame,
-    invoices: DataFrame,
-    rate: float = CREDIT_RATE,
-    silent_rate: float = SILENT_RATE,
-    underbill_rate: float = UNDERBILL_RATE,
-    counted_on: DataFrame | None = None,
-    positions: DataFrame | None = None,
-) -> Planted:
+def _less_cuts(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("amount", to_money(F.col("amount") - F.coalesce(_credited_cut(), F.lit(0))))
+
+
+def plant_approved_credits(positions: DataFrame) -> Planted:
     """Look-alike: cut the last 2 to 4 invoices of about 3% of contracts by 10 to 25 percent.
 
     The summed cut is recorded as one approved credit per contract, dated at
     the last cut invoice's billing month. Needs 5 invoices; skips silent-churn
-    and under-billing targets. Targets come from ``counted_on`` as in
-    ``plant_under_billing``.
+    and under-billing targets.
     """
-    pos = positions if positions is not None else invoice_positions(
-        contracts, counted_on if counted_on is not None else invoices
-    )
-    size = unit_bucket("credit_size", "contract_id")
-    n = 2 + size % 3
-    pct = 10 + (F.floor(size / 3).cast("bigint") % 16)
-    cut_rows = pos.where(credit_targets(rate, silent_rate, underbill_rate) & (F.col("from_end") <= n)).select(
-        "invoice_id", "contract_id", "period_month", to_money(F.col("amount") * pct / 100).alias("cut"),
-        size.alias("_size"),
-    )
-    cuts = cut_rows.select("invoice_id", "cut")
-    changed = (
-        invoices.select(*INVOICE_COLUMNS)
-        .join(cuts, "invoice_id", "left")
-        .select(
-            "invoice_id", "contract_id", "account_id", "invoice_date", "period_month",
-            to_money(F.col("amount") - F.coalesce(F.col("cut"), F.lit(0))).alias("amount"),
-        )
-    )
-    credits = cut_rows.groupBy("contract_id").agg(
-        F.sum("cut").alias("adjustment_amount"), F.max("period_month").alias("approved_date"),
-        F.max("_size").alias("_size"),
+    credits = _one_row_each(positions).withColumn("_cut", _credited_cut()).where(F.col("_cut").isNotNull()).groupBy("contract_id").agg(
+        F.sum("_cut").alias("adjustment_amount"), F.max("period_month").alias("approved_date"),
     ).select(
         F.concat(F.lit("BA-"), F.col("contract_id")).alias("adjustment_id"),
         "contract_id",
-        _pick(F.col("_size"), BILLING_ADJUSTMENT_TYPES).alias("adjustment_type"),
+        _pick(unit_bucket("credit_size", "contract_id"), BILLING_ADJUSTMENT_TYPES).alias("adjustment_type"),
         to_money("adjustment_amount").alias("adjustment_amount"),
         F.lit(APPROVER).alias("approved_by"),
         "approved_date",
     )
-    return Planted(changed, credits)
+    return Planted(_less_cuts(positions).select(*INVOICE_COLUMNS), credits)
 
 
-def plant_duplicate_invoices(invoices: DataFrame, rate: float = DUPLICATE_RATE) -> Planted:
+def plant_duplicate_invoices(positions: DataFrame, rate: float = DUPLICATE_RATE) -> Planted:
     """Clone about 2% of invoices under the original id + '-D', which sorts later.
 
-    Runs after every other invoice change. Exact repeated rows count once.
+    Comes after all other invoice changes: the table lacks the bills of silent churn and under-billing, and credits
+    are taken off. Exact repeated rows count once.
     """
-    distinct = invoices.select(*INVOICE_COLUMNS).distinct()
-    originals = distinct.where(sampled("duplicate", "invoice_id", rate))
-    clones = originals.withColumn("invoice_id", F.concat(F.col("invoice_id"), F.lit("-D"))).select(*INVOICE_COLUMNS)
-    rows = _ledger_rows(
-        clones, C.DUPLICATE_REVENUE, C.OVERSTATED_REVENUE, "invoice", F.col("invoice_id"), F.col("amount")
-    )
-    return Planted(distinct.unionByName(clones), rows)
+    changed = _less_cuts(positions.where(~_silent_months() & ~_unbilled_month() & (F.col("copy") == 1)))
+    clone_id = F.concat(F.col("invoice_id"), F.lit("-D"))
+    chosen = sampled("duplicate", "invoice_id", rate)
+    ids = F.explode(F.when(chosen, F.array(F.col("invoice_id"), clone_id)).otherwise(F.array("invoice_id")))
+    table = changed.withColumn("invoice_id", ids).select(*INVOICE_COLUMNS)
+    rows = _ledger_rows(changed.where(chosen), C.DUPLICATE_REVENUE, C.OVERSTATED_REVENUE, "invoice", clone_id, F.col("amount"))
+    return Planted(table, rows)
 
 
 # Ledger.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,75 +101,68 @@ def leak_summary_by_as_of(
     )
 
 
-# Single pass over all month ends.
+# Single pass over all report dates.
 #
 # Every table is read once. Facts that only ever become true (a bill repeating a
-# lower id) are counted at the month they first hold and summed cumulatively
-# over the month calendar. Facts that depend on the month (billing totals,
-# approval totals, stage ages, lead existence) expand each candidate entity into
-# the report months, at most one row per month, and carry running totals with a
-# window per entity.
+# lower id) hold from a date on. Facts that depend on the report date (billing
+# totals, approval totals, stage ages, lead existence) expand each candidate
+# entity into the report dates, at most one row per date, and carry running
+# totals with a window per entity. Report dates are in ascending order.
 
 
-def _month_end(c) -> F.Column:
-    return F.last_day(c)
+def _at_each(df: DataFrame, dates: list[date]) -> DataFrame:
+    """Each row once per report date, with the date as column ``t``."""
+    return df.withColumn("t", F.explode(F.array(*[lit_date(t) for t in dates])))
 
 
-def _report_month_ends(cfg: AuditConfig) -> F.Column:
-    starts = F.sequence(lit_date(cfg.history_start.replace(day=1)), lit_date(cfg.as_of.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
-    return F.transform(starts, F.last_day)
-
-
-def _calendar(spark, cfg: AuditConfig) -> DataFrame:
-    return spark.range(1).select(F.explode(_report_month_ends(cfg)).alias("t"))
-
-
-def _expand_months(df: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Each row once per report month end, with the month end as column ``t``."""
-    return df.withColumn("t", F.explode(_report_month_ends(cfg)))
+def _first_seen(recorded, dates: list[date]) -> F.Column:
+    """The first report date that sees what was recorded on a day; NULL if none does."""
+    recorded = F.col(recorded) if isinstance(recorded, str) else recorded
+    out = F.lit(None).cast("date")
+    for t in reversed(dates):
+        out = F.when(recorded <= lit_date(t), lit_date(t)).otherwise(out)
+    return out
 
 
-def _clip(c, cfg: AuditConfig) -> F.Column:
-    """A month end moved into the report window's first month if earlier."""
-    first = lit_date(month_ends(cfg.history_start, cfg.history_start)[0])
-    return F.when(c.isNotNull(), F.greatest(c, first))
+def _found(leak_type: str, entity: str, impact) -> list:
+    return ["t", F.lit(leak_type).alias("leak_type"), F.col(entity).alias("entity_id"), impact.alias("euro_impact")]
 
 
-def _duplicate_rows(raw: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
-    """(t, count, amount) of bills repeating a lower id, cumulated from the month each is first flagged.
+def _duplicate_bills(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """(invoice_id, amount, flag_date) of bills repeating a lower id, with the day each is first known to.
 
-    A bill is flagged at t when it and some lower id of its group were both
-    issued by t, i.e. from the later of its own date and the earliest date
-    among the lower ids.
+    That is the later of its own date and the earliest date among the lower ids of its group.
     """
-    spark = raw["invoices"].sparkSession
-    bills = R.distinct_invoices(raw["invoices"])
     lower = Window.partitionBy(*R.BILL_GROUP).orderBy("invoice_id", "invoice_date", "account_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     lower_first = F.min("invoice_date").over(lower)
-    flagged = bills.select(
-        F.when(lower_first.isNotNull(), F.greatest(F.col("invoice_date"), lower_first)).alias("flag_date"), "amount"
+    return R.distinct_invoices(raw["invoices"]).select(
+        "invoice_id", "amount", F.when(lower_first.isNotNull(), F.greatest(F.col("invoice_date"), lower_first)).alias("flag_date")
     ).where(F.col("flag_date").isNotNull())
-    firsts = flagged.select(_clip(_month_end("flag_date"), cfg).alias("t"), "amount").where(
-        F.col("t") <= lit_date(month_ends(cfg.history_start, cfg.as_of)[-1])
-    ).groupBy("t").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+
+
+def _duplicate_totals(raw: Mapping[str, DataFrame], dates: list[date]) -> DataFrame:
+    """(t, leak_type, leak_count, euro_impact) of repeated bills, counted once and cumulated over the report dates."""
+    firsts = _duplicate_bills(raw).groupBy(_first_seen("flag_date", dates).alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
+    )
     running = Window.partitionBy("leak_type").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        F.broadcast(_calendar(spark, cfg)).join(firsts, "t", "left")
+        F.broadcast(_at_each(raw["invoices"].sparkSession.range(1), dates).select("t")).join(firsts, "t", "left")
         .withColumn("leak_type", F.lit(C.DUPLICATE_REVENUE))
         .select("t", "leak_type", F.sum(F.coalesce("n", F.lit(0))).over(running).alias("leak_count"),
                 F.sum("s").over(running).alias("euro_impact"))
     )
 
 
-def _commission_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
-    """(t, euro_impact) per commission overpaid at t; approvals count from their approval month."""
+def _commission_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig, dates: list[date]) -> DataFrame:
+    """Findings (t, leak_type, entity_id, euro_impact) per commission overpaid at t; approvals count from their date."""
     expected = R.commission_expected(
         staged["commissions"], staged["opportunities"], staged["reps"], staged["commission_plans"],
         empty_like(staged["commission_adjustments"]),
     )
-    dates = staged["commissions"].select("commission_id", "opportunity_id", "paid_date").join(
+    recorded = staged["commissions"].select("commission_id", "opportunity_id", "paid_date").join(
         staged["opportunities"].select("opportunity_id", "created_date"), "opportunity_id"
     ).select("commission_id", F.greatest("paid_date", "created_date").alias("seen"))
     approvals = staged["commission_adjustments"]
@@ -176,45 +170,43 @@ def _commission_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataF
     tolerance = F.lit(cfg.tolerance).cast(MONEY)
     candidates = expected.where(F.col("raw_variance") > tolerance).select("commission_id").unionByName(negative).distinct()
     per_month = approvals.select(
-        "commission_id", _clip(_month_end("approved_date"), cfg).alias("t"), "adjustment_amount"
+        "commission_id", _first_seen("approved_date", dates).alias("t"), "adjustment_amount"
     ).groupBy("commission_id", "t").agg(F.sum("adjustment_amount").alias("approved"))
-    grid = _expand_months(
-        expected.join(candidates, "commission_id", "left_semi").join(dates, "commission_id"), cfg
+    grid = _at_each(
+        expected.join(candidates, "commission_id", "left_semi").join(recorded, "commission_id"), dates
     ).join(per_month, ["commission_id", "t"], "left")
     running = Window.partitionBy("commission_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     product = F.col("opportunity_amount") * F.col("commission_rate")
     approved_t = F.coalesce(F.sum("approved").over(running), F.lit(0).cast(MONEY))
     unexplained = to_money(F.col("commission_paid") - product - approved_t)
     return (
-        grid.select("t", "seen", unexplained.alias("euro_impact"))
-        .where((_month_end("seen") <= F.col("t")) & (F.col("euro_impact") > tolerance))
-        .select("t", F.lit(C.COMMISSION_OVERPAYMENT).alias("leak_type"), "euro_impact")
+        grid.select("t", "commission_id", "seen", unexplained.alias("unexplained"))
+        .where((F.col("seen") <= F.col("t")) & (F.col("unexplained") > tolerance))
+        .select(*_found(C.COMMISSION_OVERPAYMENT, "commission_id", F.col("unexplained")))
     )
 
 
-def _attribution_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
-    """(t, euro_impact) per won deal whose lead is missing, or not yet created, at t."""
+def _attribution_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig, dates: list[date]) -> DataFrame:
+    """Findings per won deal whose lead is missing, or not yet created, at t."""
     leads = staged["leads"].groupBy("lead_id").agg(F.min("created_date").alias("lead_created"))
     won = staged["opportunities"].where(F.col("is_won") & F.col("close_date").isNotNull()).select(
         "opportunity_id", "lead_id", "amount", F.greatest("close_date", "created_date").alias("won_on")
     )
-    candidates = (
-        won.join(leads, "lead_id", "left")
-        .where(F.col("lead_id").isNull() | F.col("lead_created").isNull() | (F.col("lead_created") > F.col("won_on")))
+    # Deals without a lead can be any part of the table; they need no join.
+    named = won.where(F.col("lead_id").isNotNull()).join(leads, "lead_id", "left").where(
+        F.col("lead_created").isNull() | (F.col("lead_created") > F.col("won_on"))
     )
+    unnamed = won.where(F.col("lead_id").isNull()).withColumn("lead_created", F.lit(None).cast("date"))
     return (
-        _expand_months(candidates, cfg)
-        .where(
-            (_month_end("won_on") <= F.col("t"))
-            & (F.col("lead_id").isNull() | F.col("lead_created").isNull() | (_month_end("lead_created") > F.col("t")))
-        )
-        .select("t", F.lit(C.ATTRIBUTION_GAP).alias("leak_type"), F.col("amount").alias("euro_impact"))
+        _at_each(named.unionByName(unnamed), dates)
+        .where((F.col("won_on") <= F.col("t")) & (F.col("lead_created").isNull() | (F.col("lead_created") > F.col("t"))))
+        .select(*_found(C.ATTRIBUTION_GAP, "opportunity_id", F.col("amount")))
     )
 
 
-def _stalled_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
-    """(t, euro_impact) per current stage row of an open deal older than ``stall_days`` at t."""
-    history = staged["opportunity_stage_history"].distinct().where(~F.col("stage").isin(*C.CLOSED_STAGES))
+def _stalled_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig, dates: list[date]) -> DataFrame:
+    """Findings per current stage row of an open deal older than ``stall_days`` at t."""
+    history = staged["opportunity_stage_history"].repartition("opportunity_id").distinct().where(~F.col("stage").isin(*C.CLOSED_STAGES))
     deals = staged["opportunities"].select("opportunity_id", "created_date", "close_date", "is_closed", "amount")
     rows = history.join(deals, "opportunity_id").where(
         F.col("exited_at").isNull() | (F.datediff("exited_at", "entered_at") > cfg.stall_days)
@@ -222,17 +214,17 @@ def _stalled_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFram
     open_at_t = F.col("close_date").isNull() | (F.col("close_date") > F.col("t")) | (F.col("is_closed") == F.lit(False))
     current_at_t = (F.col("entered_at") <= F.col("t")) & (F.col("exited_at").isNull() | (F.col("exited_at") > F.col("t")))
     return (
-        _expand_months(rows, cfg)
+        _at_each(rows, dates)
         .where(
             (F.col("created_date") <= F.col("t")) & open_at_t & current_at_t
             & (F.datediff("t", "entered_at") > cfg.stall_days)
         )
-        .select("t", F.lit(C.STALLED_DEAL).alias("leak_type"), F.col("amount").alias("euro_impact"))
+        .select(*_found(C.STALLED_DEAL, "opportunity_id", F.col("amount")))
     )
 
 
-def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFrame:
-    """(t, leak_type, euro_impact) for under-billing and silent churn of each contract at t.
+def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig, dates: list[date]) -> DataFrame:
+    """Findings for under-billing and silent churn of each contract at t.
 
     Per contract and month: the latest billed month of the bills issued so far,
     the bills counted once per (month, amount) from the first issue of each,
@@ -240,23 +232,22 @@ def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFra
     """
     bills = R.distinct_invoices(staged["invoices"])
     groups = bills.groupBy(*R.BILL_GROUP).agg(F.min("invoice_date").alias("first_issued"))
-    last_end = lit_date(month_ends(cfg.history_start, cfg.as_of)[-1])
-    issued = bills.select("contract_id", _clip(_month_end("invoice_date"), cfg).alias("t"), "period_month").groupBy(
+    issued = bills.select("contract_id", _first_seen("invoice_date", dates).alias("t"), "period_month").groupBy(
         "contract_id", "t"
     ).agg(F.max("period_month").alias("last_billed"))
-    billed = groups.select("contract_id", _clip(_month_end("first_issued"), cfg).alias("t"), "amount").groupBy(
+    billed = groups.select("contract_id", _first_seen("first_issued", dates).alias("t"), "amount").groupBy(
         "contract_id", "t"
     ).agg(F.sum("amount").alias("billed"))
     credits = staged["billing_adjustments"].select(
-        "contract_id", _clip(_month_end("approved_date"), cfg).alias("t"), "adjustment_amount"
+        "contract_id", _first_seen("approved_date", dates).alias("t"), "adjustment_amount"
     ).groupBy("contract_id", "t").agg(F.sum("adjustment_amount").alias("credited"))
     events = issued.join(billed, ["contract_id", "t"], "full_outer").join(credits, ["contract_id", "t"], "full_outer").where(
-        F.col("t") <= last_end
+        F.col("t").isNotNull()
     )
     contracts = staged["contracts"].select("contract_id", "start_date", "end_date", "acv", "status")
     running = Window.partitionBy("contract_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0).cast(MONEY)
-    grid = _expand_months(contracts, cfg).join(events, ["contract_id", "t"], "left").select(
+    grid = _at_each(contracts, dates).join(events, ["contract_id", "t"], "left").select(
         "contract_id", "t", "start_date", "end_date", "acv", "status",
         F.max("last_billed").over(running).alias("last_invoice_month"),
         F.coalesce(F.sum("billed").over(running), zero).alias("amount_billed"),
@@ -269,33 +260,34 @@ def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig) -> DataFra
     churn = (status_t == "Active") & in_term & (F.col("last_invoice_month") < F.date_sub("t", cfg.churn_days))
     gap = expected - F.col("amount_billed") - F.col("approved_reduction")
     tolerance = F.lit(cfg.tolerance).cast(MONEY)
-    silent = grid.where(churn).select("t", F.lit(C.SILENT_CHURN).alias("leak_type"), F.col("acv").alias("euro_impact"))
+    silent = grid.where(churn).select(*_found(C.SILENT_CHURN, "contract_id", F.col("acv")))
     under_churn = F.coalesce(churn, F.lit(False)) if cfg.include_never_billed else churn
     under = grid.where((gap > tolerance) & ~under_churn).select(
-        "t", F.lit(C.UNDER_BILLING).alias("leak_type"), to_money(gap).alias("euro_impact")
+        *_found(C.UNDER_BILLING, "contract_id", to_money(gap))
     )
     return silent.unionByName(under)
 
 
+def _dated_findings(raw: Mapping[str, DataFrame], cfg: AuditConfig, dates: list[date]) -> DataFrame:
+    """All findings but repeated bills at every report date."""
+    staged = StagedTables(raw)
+    parts = [rows(staged, cfg, dates) for rows in (_commission_rows, _attribution_rows, _stalled_rows, _contract_rows)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def leak_summary_over_time(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The scorecard at every month end, in one plan that reads each table once.
 
     Same rows as ``leak_summary_by_as_of`` (one audit per month end), without
     repeating the audit per month.
     """
-    staged = StagedTables(raw)
-    spark = raw["invoices"].sparkSession
-    per_finding = (
-        _commission_rows(staged, cfg)
-        .unionByName(_attribution_rows(staged, cfg))
-        .unionByName(_stalled_rows(staged, cfg))
-        .unionByName(_contract_rows(staged, cfg))
-    )
-    totals = per_finding.groupBy("t", "leak_type").agg(
+    dates = month_ends(cfg.history_start, cfg.as_of)
+    totals = _dated_findings(raw, cfg, dates).groupBy("t", "leak_type").agg(
         F.count(F.lit(1)).alias("leak_count"), F.sum("euro_impact").alias("euro_impact")
-    ).unionByName(_duplicate_rows(raw, cfg))
+    ).unionByName(_duplicate_totals(raw, dates))
     types = F.array(*[F.struct(F.lit(t).alias("leak_type"), F.lit(c).alias("impact_class")) for t, c, _ in C.LEAK_CATALOG])
-    grid = F.broadcast(_calendar(spark, cfg).select("t", F.explode(types).alias("k")).select("t", "k.leak_type", "k.impact_class"))
+    calendar_days = _at_each(raw["invoices"].sparkSession.range(1), dates)
+    grid = F.broadcast(calendar_days.select("t", F.explode(types).alias("k")).select("t", "k.leak_type", "k.impact_class"))
     return (
         grid.join(totals, ["t", "leak_type"], "left")
         .select(
@@ -305,3 +297,26 @@ def leak_summary_over_time(raw: Mapping[str, DataFrame], cfg: AuditConfig = DEFA
         )
         .orderBy("as_of", "impact_class", "leak_type")
     )
+
+
+def audit_changes(raw: Mapping[str, DataFrame], previous: date, current: date, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Findings that are new, resolved or still open between two audits, each on the records of its day.
+
+    Both audits come from one pass over the tables. An entity counts once for each leak type. Exchanging the two
+    dates exchanges new with resolved, and the two amounts.
+    """
+    dates = sorted({previous, current})
+    repeated = _at_each(_duplicate_bills(raw), dates).where(F.col("flag_date") <= F.col("t")).select(*_found(C.DUPLICATE_REVENUE, "invoice_id", F.col("amount")))
+    found = _dated_findings(raw, cfg, dates).unionByName(repeated)
+    at = lambda t: F.col("t") == lit_date(t)
+    entities = found.groupBy("leak_type", "entity_id").agg(
+        F.max(at(previous)).alias("before"), F.max(at(current)).alias("now"),
+        to_money(F.max(F.when(at(previous), F.col("euro_impact")))).alias("previous_impact"),
+        to_money(F.max(F.when(at(current), F.col("euro_impact")))).alias("current_impact"),
+    )
+    change = F.when(F.col("before") & F.col("now"), "open").when(F.col("now"), "new").otherwise("resolved")
+    of_type = lambda i: reduce(lambda out, row: F.when(F.col("leak_type") == row[0], row[i]).otherwise(out), C.LEAK_CATALOG, F.lit(None))
+    return entities.select(
+        "leak_type", of_type(1).alias("impact_class"), of_type(2).alias("entity_type"), "entity_id", change.alias("change"),
+        "previous_impact", "current_impact",
+    )

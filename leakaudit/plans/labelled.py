@@ -29,6 +29,7 @@ from leakaudit.operators.staging import StagedTables
 from leakaudit.plans.audit import Audit
 from leakaudit.schemas import LEDGER_TABLE, SOURCE_TABLES, columns
 from leakaudit.session import fresh_dir
+from leakaudit.sources import files
 from leakaudit.sources.tables import PathTables, SourceTables, empty_like, table_path
 
 
@@ -125,18 +126,16 @@ def plant_all(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Plant every leak type and look-alike; returns the planted tables and the ledger.
 
-    The three invoice plantings choose their targets from one table of invoice
-    positions over the clean base, which ``materialize`` may store once.
+    The invoice plantings are projections of one table of invoice positions
+    over the clean base, which ``materialize`` may store once.
     """
     positions = materialize(inject.invoice_positions(base["contracts"], base["invoices"]), "invoice_positions")
     overpaid = inject.plant_commission_overpayments(base["commissions"])
     uplifted = inject.plant_approved_uplifts(overpaid.table)
     gaps = inject.plant_attribution_gaps(base["opportunities"])
     stalls = inject.plant_stalled_deals(base["opportunity_stage_history"], gaps.table, cfg)
-    silent = inject.plant_silent_churn(base["contracts"], base["invoices"], positions=positions)
-    underbilled = inject.plant_under_billing(base["contracts"], silent.table, positions=positions)
-    credited = inject.plant_approved_credits(base["contracts"], underbilled.table, positions=positions)
-    duplicated = inject.plant_duplicate_invoices(credited.table)
+    silent, underbilled = inject.plant_silent_churn(positions), inject.plant_under_billing(positions)
+    credited, duplicated = inject.plant_approved_credits(positions), inject.plant_duplicate_invoices(positions)
     decay = nrr_decay(reconcile.cohort_retention(StagedTables(base)["contracts"], cfg), cfg)
     ledger = inject.ground_truth_ledger(
         [overpaid.rows, gaps.rows, stalls.rows, silent.rows, underbilled.rows, duplicated.rows,
@@ -183,7 +182,7 @@ class LabelledDataset:
         return Audit(tables, self.cfg, ledger=self.ledger)
 
 
-_DATASETS: dict[tuple[str, str, AuditConfig], LabelledDataset] = {}
+_DATASETS: dict[tuple, LabelledDataset] = {}
 
 
 def build_labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG,
@@ -220,8 +219,9 @@ def build_labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfi
 
 
 def labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> LabelledDataset:
-    """The planted dataset of a source folder, built once per application."""
-    key = (spark.sparkContext.applicationId, source_dir, cfg)
+    """The planted dataset of a source folder, built once per application and state of the files."""
+    state = tuple(files.modified(spark, table_path(source_dir, name)) for name in SOURCE_TABLES)
+    key = (spark.sparkContext.applicationId, source_dir, cfg, state)
     if key not in _DATASETS:
         _DATASETS[key] = build_labelled_dataset(spark, source_dir, cfg)
     return _DATASETS[key]

@@ -1,16 +1,15 @@
 """Jobs that write: plantings, scored audits, the full audit build, publishing and exports.
 
-Output folders live under the session's shared checkpoint folder. Folders of
-runs that must replace an earlier run (marts, exports, staged sources) are
-derived from the source folder, so a rerun lands in the same place and
-replaces what it published before.
+Output folders live under the session's shared checkpoint folder. Those of
+published results (marts, exports, staged sources) are derived from the source
+folder, so a rerun adds a new version beside the earlier ones and makes it the
+current one.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
@@ -20,9 +19,11 @@ from leakaudit.operators.reconcile import cohort_retention
 from leakaudit.operators.staging import StagedTables
 from leakaudit.plans import labelled as L
 from leakaudit.plans.audit import Audit
-from leakaudit.schemas import SOURCE_TABLES, columns
+from leakaudit.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, columns
 from leakaudit.session import checkpoint_root, fresh_dir
 from leakaudit.sources import publish as pub
+from leakaudit.sources.exports import map_company
+from leakaudit.sources.keyed_table import KeyedTable
 from leakaudit.sources.load import load_sources
 from leakaudit.sources.tables import SourceTables
 
@@ -73,39 +74,34 @@ def plant_stalled_deals(spark: SparkSession, source_dir: str) -> DataFrame:
     return planted.rows
 
 
+def _invoice_positions(raw) -> DataFrame:
+    """All invoices with their positions, written once: what follows is a projection of these rows."""
+    marked = inject.invoice_positions(raw["contracts"], raw["invoices"])
+    return marked.sparkSession.read.parquet(_write_changed(marked, "invoice-positions"))
+
+
 def plant_silent_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = SourceTables(spark, source_dir)
-    planted = inject.plant_silent_churn(raw["contracts"], raw["invoices"])
+    planted = inject.plant_silent_churn(_invoice_positions(SourceTables(spark, source_dir)))
     _write_changed(planted.table, "planted-invoices")
     return planted.rows
 
 
 def plant_under_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = SourceTables(spark, source_dir)
-    planted = inject.plant_under_billing(raw["contracts"], raw["invoices"])
+    planted = inject.plant_under_billing(_invoice_positions(SourceTables(spark, source_dir)))
     _write_changed(planted.table, "planted-invoices")
     return planted.rows
 
 
 def plant_approved_credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = SourceTables(spark, source_dir)
-    planted = inject.plant_approved_credits(raw["contracts"], raw["invoices"])
+    planted = inject.plant_approved_credits(_invoice_positions(SourceTables(spark, source_dir)))
     _write_changed(planted.table, "credited-invoices")
     return planted.rows
 
 
-def _invoice_plantings(raw) -> tuple[inject.Planted, inject.Planted, inject.Planted, inject.Planted]:
-    """Silent churn, under-billing and credits in turn, then duplicates on the result."""
-    silent = inject.plant_silent_churn(raw["contracts"], raw["invoices"])
-    under = inject.plant_under_billing(raw["contracts"], silent.table, counted_on=raw["invoices"])
-    credited = inject.plant_approved_credits(raw["contracts"], under.table, counted_on=raw["invoices"])
-    return silent, under, credited, inject.plant_duplicate_invoices(credited.table)
-
-
 def plant_duplicate_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    *_, duplicated = _invoice_plantings(SourceTables(spark, source_dir))
-    _write_changed(duplicated.table, "duplicated-invoices")
-    return duplicated.rows
+    planted = inject.plant_duplicate_invoices(_invoice_positions(SourceTables(spark, source_dir)))
+    _write_changed(planted.table, "duplicated-invoices")
+    return planted.rows
 
 
 def build_ground_truth_ledger(raw, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -113,10 +109,11 @@ def build_ground_truth_ledger(raw, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFra
     overpaid = inject.plant_commission_overpayments(raw["commissions"])
     gaps = inject.plant_attribution_gaps(raw["opportunities"])
     stalls = inject.plant_stalled_deals(raw["opportunity_stage_history"], gaps.table, cfg)
-    silent, under, _, duplicated = _invoice_plantings(raw)
+    positions = _invoice_positions(raw)
+    plant_invoices = (inject.plant_silent_churn, inject.plant_under_billing, inject.plant_duplicate_invoices)
     decay = nrr_decay(cohort_retention(StagedTables(raw)["contracts"], cfg), cfg)
     return inject.ground_truth_ledger(
-        [overpaid.rows, gaps.rows, stalls.rows, silent.rows, under.rows, duplicated.rows, inject.cohort_ledger_rows(decay)]
+        [overpaid.rows, gaps.rows, stalls.rows, *(plant(positions).rows for plant in plant_invoices), inject.cohort_ledger_rows(decay)]
     )
 
 
@@ -177,22 +174,22 @@ def publish_marts(audit: Audit, root: str) -> list[tuple[str, int]]:
     return [(name, pub.publish_table(df, root, name)[1]) for name, df in marts.items()]
 
 
-def _persist_shared(audit: Audit) -> list[DataFrame]:
-    """Keep the relations several marts read, for the length of one multi-output run."""
-    shared = [audit.invoices_ranked, audit.contract_billing_expected, audit.opportunity_current_stage]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    return shared
+def _store_shared(audit: Audit) -> Audit:
+    """Write the relations that several marts read, so that each is computed once and survives a lost executor."""
+    spark = audit.raw["invoices"].sparkSession
+    for name in ("invoices_ranked", "contract_billing_expected", "opportunity_current_stage"):
+        path = fresh_dir(spark, name)
+        getattr(audit, name).write.parquet(path)
+        setattr(audit, name, spark.read.parquet(path))
+    return audit
 
 
-def marts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    audit = Audit.from_dir(spark, source_dir)
-    shared = _persist_shared(audit)
-    try:
-        counts = publish_marts(audit, run_dir(spark, "marts", source_dir))
-    finally:
-        for df in shared:
-            df.unpersist()
+def marts_publish(spark: SparkSession, source_dir: str, views: str | None = None) -> DataFrame:
+    """Publish all result tables; with ``views``, catalog views with this prefix then show the new versions."""
+    root = run_dir(spark, "marts", source_dir)
+    counts = publish_marts(_store_shared(Audit.from_dir(spark, source_dir)), root)
+    for name, _ in counts if views else []:
+        pub.point_view(spark, root, name, f"{views}{name}")
     return _counts(spark, counts, "mart_name", "row_count")
 
 
@@ -209,13 +206,8 @@ def audit_build(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT
     # What could not be read as declared is not audited, so it is published to be counted and mended.
     for table in sources:
         pub.publish_table(table.quarantined, f"{root}/_quarantine", table.name)
-    shared = _persist_shared(audit)
-    try:
-        publish_marts(audit, root)
-        pub.publish_table(audit.cohort_retention, root, "cohort_retention")
-    finally:
-        for df in shared:
-            df.unpersist()
+    publish_marts(_store_shared(audit), root)
+    pub.publish_table(audit.cohort_retention, root, "cohort_retention")
     published = {name: pub.read_published(spark, root, name) for name in MARTS}
     report = quality.quality_report(
         audit.staged, {n: published[n] for n in reports.DETECTORS}, DETECTOR_KEYS, published["leak_summary"]
@@ -284,10 +276,30 @@ def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invoice_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the delivered invoices into an empty target twice; the second merge adds nothing."""
+    """Merge the delivered invoices into an empty target twice; the second merge finds nothing to rewrite."""
     batch = SourceTables(spark, source_dir)["invoices"]
-    root = fresh_dir(spark, "invoice-merge")
-    pub.merge_by_key(batch, root, "invoices", "invoice_id")
-    pub.merge_by_key(batch, root, "invoices", "invoice_id")
-    return pub.read_published(spark, root, "invoices")
+    target = KeyedTable(spark, fresh_dir(spark, "invoice-merge"), SOURCE_SCHEMAS["invoices"], "invoice_id")
+    target.merge(batch)
+    target.merge(batch)
+    return target.read()
+
+
+# A company's own exports.
+
+def read_exports(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in ("deal_export", "contract_export", "billing_export", "payout_export")]
+
+
+def export_audit(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Map the exports of a company to the canonical tables, publish these and the quarantine, and audit them.
+
+    Leads, reps and commission plans are shared with the tables in the same folder.
+    """
+    tables, quarantined = map_company(*read_exports(spark, source_dir))
+    root = run_dir(spark, "mapped-exports", source_dir)
+    pub.publish_table(quarantined, root, "_quarantine")
+    stored = {name: spark.read.parquet(pub.publish_table(df, root, name)[0]) for name, df in tables.items()}
+    shared = SourceTables(spark, source_dir)
+    audit = Audit(stored | {name: shared[name] for name in ("leads", "reps", "commission_plans")}, cfg)
+    return audit.findings.distinct()
 

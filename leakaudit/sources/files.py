@@ -27,12 +27,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, jsource = _fs(spark, source)
-    _, jtarget = _fs(spark, target)
-    fs.mkdirs(jtarget.getParent())
-    if not fs.rename(jsource, jtarget):
-        raise OSError(f"cannot rename {source} to {target}")
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in path, empty when path does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty new file, which appears in one step; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, False).close()
+
+
+def modified(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When the newest file at or under path was written, and the size of all: they change when the data does."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return 0, 0
+    statuses = [fs.getFileStatus(jpath), *fs.listStatus(jpath)]
+    return max(s.getModificationTime() for s in statuses), sum(s.getLen() for s in statuses if s.isFile())
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

@@ -10,14 +10,14 @@ from pyspark.sql import types as T
 
 from leakaudit.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from leakaudit.sources import files
-from leakaudit.sources.tables import MissingTableError, table_path
+from leakaudit.sources.tables import MissingTableError, read_csv_text, table_path
+
 
 def _raw_frame(spark: SparkSession, path: str, table: str, fmt: str) -> DataFrame:
     """The delivered rows before typing: parquet as stored, CSV with every field as text."""
     if fmt == "parquet":
         return spark.read.parquet(path)
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in SOURCE_SCHEMAS[table].fields])
-    return spark.read.schema(text).option("header", True).csv(path)
+    return read_csv_text(spark, path, SOURCE_SCHEMAS[table].names)
 
 
 @dataclass
@@ -31,7 +31,8 @@ def typed_with_quarantine(raw: DataFrame, table: str) -> LoadedTable:
     """Cast every field to its declared type; rows with a failed cast or no key go to quarantine.
 
     A field fails when it holds a value that cannot be read as its declared
-    type (the cast gives NULL where the input was not NULL or empty).
+    type (the cast gives NULL where the input was not NULL or empty); blanks
+    alone are no number and no date.
     """
     schema = SOURCE_SCHEMAS[table]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -43,7 +44,7 @@ def typed_with_quarantine(raw: DataFrame, table: str) -> LoadedTable:
         typed = source.try_cast(field.dataType)
         casts.append(typed.alias(field.name))
         if field.dataType != T.StringType():
-            present = source.isNotNull() & (F.trim(source.cast("string")) != F.lit(""))
+            present = source.isNotNull() & (source.cast("string") != F.lit(""))
             problems.append(F.when(present & typed.isNull(), F.lit(f"bad {field.name}")))
     key = schema.fields[0].name
     problems.insert(0, F.when(F.col(key).isNull(), F.lit(f"missing {key}")))

@@ -1,59 +1,45 @@
 """Publishing tables so that a rerun or a restart never leaves mixed or doubled results.
 
-The folder ``<root>/<name>`` holds exactly one version, so any reader can open it.
-A new version is written in full beside it, under ``<root>/_versions/<name>``, and then
-swapped in by renaming; the replaced one moves aside and stays until an operator prunes it.
-A write stopped part-way never becomes public, and a swap stopped between its two
-renames is finished by the next reader or writer of this module.
+Every version of a table is written to a folder of its own, ``<root>/<name>/<number>``, and stays there. It
+becomes the current one when an empty file with its number appears under ``_committed``: that is one step on every file
+system, object stores too. A write that was stopped has no such file and is never read. Readers
+that opened a version before a rerun finish on it. Old versions stay until an operator prunes them.
+
+For readers that know only SQL, ``point_view`` lets a view of the catalog name the current version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leakaudit.sources import files
 from leakaudit.sources.tables import write_csv
 
-_REPLACED = "-replaced"
-
-
-def _finish_swap(spark: SparkSession, root: str, name: str) -> None:
-    """Make the newest complete version public if a stopped swap left none."""
-    versions = f"{root}/_versions/{name}"
-    if files.exists(spark, f"{root}/{name}"):
-        return
-    done = [v for v in files.list_dirs(spark, versions) if files.exists(spark, f"{versions}/{v}/_SUCCESS")]
-    if done:
-        files.rename(spark, f"{versions}/{max(done, key=lambda v: (v.removesuffix(_REPLACED), not v.endswith(_REPLACED)))}", f"{root}/{name}")
+_COMMITTED = "_committed"
 
 
 def committed_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The public folder of a table, or None if it was never published."""
-    _finish_swap(spark, root, name)
-    return f"{root}/{name}" if files.exists(spark, f"{root}/{name}/_SUCCESS") else None
+    """The folder of a table's current version, or None if it was never published."""
+    done = files.list_files(spark, f"{root}/{name}/{_COMMITTED}")
+    return f"{root}/{name}/{max(done)}" if done else None
 
 
 def _publish(df: DataFrame, root: str, name: str, write: Callable[[DataFrame, str], None]) -> tuple[str, int]:
     spark = df.sparkSession
-    _finish_swap(spark, root, name)
-    versions, public = f"{root}/_versions/{name}", f"{root}/{name}"
-    taken = [int(v.removesuffix(_REPLACED)) for v in files.list_dirs(spark, versions)]
-    number = max(taken, default=0) + 1
-    new = f"{versions}/{number + 1:06d}"
+    taken = [int(v) for v in files.list_dirs(spark, f"{root}/{name}") if v != _COMMITTED]
+    number = f"{max(taken, default=0) + 1:08d}"
+    path = f"{root}/{name}/{number}"
     observed = Observation(f"publish_{name}")
-    write(df.observe(observed, F.count(F.lit(1)).alias("rows")), new)
-    if files.exists(spark, public):
-        files.rename(spark, public, f"{versions}/{number:06d}{_REPLACED}")
-    files.rename(spark, new, public)
-    spark.catalog.refreshByPath(public)
-    return public, int(observed.get["rows"])
+    write(df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    files.create_marker(spark, f"{root}/{name}/{_COMMITTED}/{number}")
+    return path, int(observed.get["rows"])
 
 
 def publish_table(df: DataFrame, root: str, name: str) -> tuple[str, int]:
-    """Write df as table ``name`` in place of its last version; returns its path and row count.
+    """Write df as the new version of table ``name``; returns its path and row count.
 
     The row count is observed during the write itself, with no second pass.
     """
@@ -67,29 +53,15 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_published_or(spark: SparkSession, root: str, name: str, empty: DataFrame) -> DataFrame:
+def point_view(spark: SparkSession, root: str, name: str, view: str) -> None:
+    """Let the catalog view ``view`` show the current version of a table from now on."""
     path = committed_version(spark, root, name)
-    return spark.read.schema(empty.schema).parquet(path) if path else empty
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
 def export_csv(df: DataFrame, root: str, name: str, single_file: bool = False) -> tuple[str, int]:
-    """Write df as CSV with a header in place of the last export; returns its path and row count.
+    """Write df as CSV with a header as the new version of an export; returns its path and row count.
 
     ``single_file`` is for small reports only: it funnels the rows through one task.
     """
     return _publish(df, root, name, lambda out, path: write_csv(out.coalesce(1) if single_file else out, path))
-
-
-def merge_by_key(batch: DataFrame, root: str, name: str, key: str) -> tuple[str, int]:
-    """Upsert a delivered batch into a stored table by key and publish the result.
-
-    Rows of the batch replace stored rows with the same key; new keys are added. Of several
-    rows with one key the batch's last one counts, by its columns in order, so that merging the
-    same batch again, or re-running after a stop, changes nothing.
-    """
-    spark = batch.sparkSession
-    last = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in batch.columns if c != key])
-    incoming = batch.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_nth")
-    current = read_published_or(spark, root, name, batch.where(F.lit(False)))
-    kept = current.join(incoming.select(key), key, "left_anti")
-    return publish_table(kept.unionByName(incoming), root, name)

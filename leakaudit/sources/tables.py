@@ -8,38 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leakaudit.schemas import LEDGER_SCHEMA, LEDGER_TABLE, SOURCE_SCHEMAS, SOURCE_TABLES
 from leakaudit.sources import files
 
 
-def map_to_canonical(df: DataFrame, table: str, mapping: Mapping[str, object]) -> DataFrame:
-    """Map a foreign export onto a canonical table: its columns, in order, with declared types.
-
-    ``mapping`` gives, per canonical column, the export's column name or a
-    Column expression; unmapped canonical columns become NULL. Values are cast
-    with ``try_cast``, so a value of the wrong shape becomes NULL (and is then
-    caught by the required-value checks) instead of failing the whole job.
-    """
-    out = []
-    for field in SOURCE_SCHEMAS[table].fields:
-        source = mapping.get(field.name)
-        if source is None:
-            expr = F.lit(None)
-        else:
-            expr = F.col(source) if isinstance(source, str) else source
-        out.append(expr.try_cast(field.dataType).alias(field.name))
-    return df.select(*out)
-
-
 class MissingTableError(FileNotFoundError):
     """A required source table is absent."""
 
 
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    suffix = {"parquet": ".parquet", "csv": ""}[fmt]
+    suffix = {"parquet": ".parquet", "csv": ".csv"}[fmt]
     return f"{source_dir.rstrip('/')}/{name}{suffix}"
 
 
@@ -52,27 +34,54 @@ def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
     return read_csv(spark, path, schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (
-        spark.read.schema(schema)
+#: What stands for a quoted empty text while a file is read; an empty field without quotes is NULL.
+_EMPTY = "\x00"
+
+
+def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """A CSV file or folder of files with a header, every field as the text it holds.
+
+    Quotes within a value are doubled. Values may hold commas, line breaks and blanks at their ends. Because of
+    the line breaks a file is read by one task, so large tables should come as several files.
+    """
+    text = T.StructType([T.StructField(name, T.StringType(), True) for name in names])
+    raw = (
+        spark.read.schema(text)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", _EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    return raw.select(*[F.when(F.col(n) == _EMPTY, F.lit("")).otherwise(F.col(n)).alias(n) for n in names])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV table with its declared types; a value of another type stops the job."""
+
+    def typed(field: T.StructField) -> Column:
+        if field.dataType == T.StringType():
+            return F.col(field.name)
+        given = F.nullif(field.name, F.lit(""))
+        value = given.try_cast(field.dataType)
+        unreadable = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), given))
+        return F.when(given.isNotNull() & value.isNull(), unreadable).otherwise(value).alias(field.name)
+
+    return read_csv_text(spark, path, schema.names).select(*[typed(field) for field in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header in the frame's column order; NULL is an empty field.
+    """CSV with a header in the frame's column order, which ``read_csv`` reads back exactly.
 
-    Leading and trailing blanks are kept (Spark's writer trims them by
-    default), so text survives the round trip exactly.
+    NULL is an empty field and an empty text a pair of quotes. Quotes are doubled, as most programs expect.
     """
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

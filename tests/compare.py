@@ -15,7 +15,7 @@ from leakaudit.schemas import SOURCE_TABLES
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for table in SOURCE_TABLES:
+    for table in (*SOURCE_TABLES, "deal_export", "contract_export", "billing_export", "payout_export"):
         path = Path(source_dir) / f"{table}.parquet"
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -41,15 +41,13 @@ def test_date_diff_unit_and_inclusive_months(spark):
     assert tuple(row) == (29, 2, 3)
 
 
-def test_map_to_canonical(spark):
+def test_map_export(spark):
     from decimal import Decimal
 
-    from leakaudit.schemas import SOURCE_SCHEMAS
-    from leakaudit.sources.tables import map_to_canonical
+    from leakaudit.sources.exports import Value, map_export, read_amount
 
-    # A made-up export with its own column names and text-typed values.
-    export = spark.createDataFrame([("P1", "Gold", "0.125", "x")], "code string, label string, pct string, junk string")
-    mapped = map_to_canonical(export, "commission_plans", {"commission_plan_id": "code", "plan_name": "label",
-                                                           "commission_rate": F.col("pct")})
-    assert mapped.schema == SOURCE_SCHEMAS["commission_plans"]
-    assert tuple(mapped.first()) == ("P1", "Gold", Decimal("0.1250"), None)
+    # A made-up export with its own column names and text values, one of them unreadable and one missing.
+    export = spark.createDataFrame([("P1 ", "1.250,10", "x"), ("P2", "12,5", "x"), (" ", "1,00", "x")], "code string, price string, junk string")
+    mapped = map_export(export, "plans", [Value("code", "commission_plan_id"), Value("price", "floor_price", read_amount)])
+    assert [tuple(r) for r in mapped.records.collect()] == [("P1", Decimal("1250.10"))]
+    assert {(r.export_name, r.problem) for r in mapped.quarantined.collect()} == {("plans", "unreadable price"), ("plans", "missing code")}

@@ -66,3 +66,21 @@ def test_single_pass_equals_one_audit_per_month(spark, tiny_dir, odd_dir):
         fast = history.leak_summary_over_time(raw).collect()
         slow = history.leak_summary_by_as_of(raw).collect()
         assert normalized(fast) == normalized(slow)
+
+
+def test_changes_between_two_audits(spark, odd_dir):
+    from leakaudit.sources.tables import SourceTables
+
+    raw, before, now = SourceTables(spark, odd_dir), date(2026, 4, 30), date(2026, 5, 31)
+    found: dict[tuple, dict] = {}
+    for t in (before, now):
+        for r in Audit(history.snapshot_at(raw, t), DEFAULT_CONFIG.at(t)).findings.collect():
+            found.setdefault((r.leak_type, r.impact_class, r.entity_type, r.entity_id), {})[t] = r.euro_impact
+
+    def expected(first: date, second: date) -> set[tuple]:
+        change = lambda at: "open" if len(at) == 2 else "new" if second in at else "resolved"
+        return {(*entity, change(at), at.get(first), at.get(second)) for entity, at in found.items()}
+
+    for first, second in ((before, now), (now, before)):
+        got = [tuple(r) for r in history.audit_changes(raw, first, second).collect()]
+        assert len(got) == len(found) and set(got) == expected(first, second)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import os
+import pytest
 
 from factory import tables
 from leakaudit.plans import runs
 from leakaudit.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from leakaudit.session import fresh_dir
 from leakaudit.sources import publish as pub
+from leakaudit.sources.keyed_table import KeyedTable
 from leakaudit.sources.load import load_sources
-from leakaudit.sources.tables import SourceTables, read_csv, table_path
+from leakaudit.sources.tables import SourceTables, read_csv, table_path, write_csv
 
 
 def _multiset(df):
@@ -36,31 +37,37 @@ def test_publish_reruns_replace(spark, tiny_dir):
         assert pub.read_published(spark, root, name).count() == count
 
 
-def test_public_folder_holds_one_version(spark):
+def test_a_reader_finishes_on_the_version_it_opened(spark):
     root = fresh_dir(spark, "publish-test")
-    for rows in (5, 3):
-        pub.publish_table(spark.range(rows), root, "t")
-        pub.export_csv(spark.range(rows), root, "c")
-    assert spark.read.parquet(f"{root}/t").columns == ["id"]
-    assert spark.read.parquet(f"{root}/t").count() == spark.read.option("header", True).csv(f"{root}/c").count() == 3
+    pub.publish_table(spark.range(5), root, "t")
+    pub.point_view(spark, root, "t", "published_test")
+    before = pub.read_published(spark, root, "t")
+    assert before.count() == spark.table("published_test").count() == 5
+    pub.publish_table(spark.range(3), root, "t")
+    pub.point_view(spark, root, "t", "published_test")
+    assert sorted(r.id for r in before.collect()) == [0, 1, 2, 3, 4]
+    assert pub.read_published(spark, root, "t").count() == spark.table("published_test").count() == 3
+    spark.sql("DROP VIEW published_test")
+
+
+def test_rerun_of_a_job_leaves_its_last_result_readable(spark, tiny_dir):
+    first = runs.ground_truth_ledger(spark, tiny_dir)
+    second = runs.ground_truth_ledger(spark, tiny_dir)
+    assert _multiset(first) == _multiset(second)
 
 
-def test_stopped_publish_leaves_one_whole_version(spark):
+def test_stopped_publish_is_never_read(spark):
     root = fresh_dir(spark, "publish-test")
     pub.publish_table(spark.range(3), root, "t")
-    local = root.removeprefix("file:")
-    os.makedirs(f"{local}/_versions/t/000099")  # a write that never finished
+    spark.range(4).write.parquet(f"{root}/t/00000002")  # stopped before it was committed
     assert pub.read_published(spark, root, "t").count() == 3
-    spark.range(4).write.parquet(f"{root}/_versions/t/000100")
-    os.rename(f"{local}/t", f"{local}/_versions/t/000099-replaced")  # stopped between the two renames
-    assert pub.read_published(spark, root, "t").count() == 4
     pub.publish_table(spark.range(6), root, "t")
-    assert spark.read.parquet(f"{root}/t").count() == 6
+    assert pub.read_published(spark, root, "t").count() == 6
 
 
 def test_quality_report_is_published(spark, tiny_dir):
     report = runs.quality_report(spark, tiny_dir)
-    stored = spark.read.parquet(f"{runs.run_dir(spark, 'quality', tiny_dir)}/quality_report")
+    stored = pub.read_published(spark, runs.run_dir(spark, "quality", tiny_dir), "quality_report")
     assert report.count() == stored.count() == 49
 
 
@@ -78,6 +85,43 @@ def test_merge_is_idempotent(spark, tiny_dir):
     assert merged.count() == distinct.count() == merged.select("invoice_id").distinct().count()
 
 
+def test_merge_rewrites_only_buckets_that_change(spark):
+    table = KeyedTable(spark, fresh_dir(spark, "keyed"), spark.createDataFrame([], "id long, value string").schema, "id", buckets=8)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id long, value string")
+    assert table.merge(rows(*[(i, "old") for i in range(200)])) == list(range(8))
+    before = table.read()
+    assert table.merge(rows(*[(i, "old") for i in range(200)])) == [] and table.merge(rows((None, "lost"))) == []
+    assert len(table.merge(rows((7, "new"), (8, "old")))) == 1
+    assert len(table.merge(rows((900, "a"), (900, "b"), (900, "b")))) == 1
+    assert {r.id: r.value for r in table.read().collect()} == {i: "new" if i == 7 else "old" for i in range(200)} | {900: "b"}
+    assert before.where("value = 'old'").count() == 200
+
+
+def test_merge_by_order_takes_batches_in_any_order(spark):
+    changes = [(1, 5, "e"), (1, 2, "b"), (2, 1, "a"), (1, 9, None), (2, 3, "c")]
+    for order in (changes, changes[::-1]):
+        table = KeyedTable(spark, fresh_dir(spark, "keyed"), spark.createDataFrame([], "id long, nr long, value string").schema, "id", order="nr", buckets=2)
+        for change in order:
+            table.merge(spark.createDataFrame([change], table.schema))
+        assert sorted(map(tuple, table.read().collect())) == [(1, 9, None), (2, 3, "c")]
+
+
+def test_csv_keeps_every_text(spark):
+    # made-up names with all that CSV must quote
+    names = ['a,b', 'say "hi"', '"', "two\nlines", "\r\n", "  blanks  ", "", None, "back\\slash", "\\\"", "'", "#", "é"]
+    frame = spark.createDataFrame([(f"R{i}", n, None, "CP1", None) for i, n in enumerate(names)], SOURCE_SCHEMAS["reps"])
+    folder = fresh_dir(spark, "csv-text")
+    write_csv(frame, table_path(folder, "reps", "csv"))
+    assert {r.rep_id: r.rep_name for r in SourceTables(spark, folder, "csv")["reps"].collect()} == {f"R{i}": n for i, n in enumerate(names)}
+
+
+def test_unreadable_csv_value_stops_the_job(spark):
+    folder = fresh_dir(spark, "csv-bad")
+    spark.createDataFrame([("R1", "x", "", "CP1", "31.12.2025")], "a string, b string, c string, d string, e string").write.option("header", True).csv(f"{folder}/reps.csv")
+    with pytest.raises(Exception, match="unreadable hire_date"):
+        SourceTables(spark, folder, "csv")["reps"].collect()
+
+
 def test_report_export_round_trip(spark, tiny_dir):
     counts = {r["report_name"]: r["row_count"] for r in runs.report_export(spark, tiny_dir).collect()}
     assert counts["leak_summary"] == 6 and "audit_calibration" not in counts
