@@ -33,7 +33,7 @@ def _piece_cutter(tokenizer: str, capacity: int, separator: int):
     def cut(batches):
         coder, closing = encoder(tokenizer), struct.pack("<I", separator)
         task, ranks = TaskContext.get().partitionId(), Counter()
-        for batch in batches_by_size(batches, "text", 4 << 20):
+        for batch in batches_by_size(batches, "text", 2 << 20):
             columns = [[] for _ in range(7)]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.encode_column(batch.column("text"))):
                 ids += closing

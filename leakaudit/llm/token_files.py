@@ -69,7 +69,7 @@ def _file_builder(tokenizer: str, end_id: int, level: int):
         width = 2 if coder.tokenizer.get_vocab_size() <= 2**16 else 4
         writer = zstandard.ZstdCompressor(level=level, write_checksum=True)
         closing = struct.pack("<I", end_id)
-        for batch in batches_by_size(batches, "text", 4 << 20):
+        for batch in batches_by_size(batches, "text", 2 << 20):
             for ids in coder.encode_column(batch.column("text")):
                 raw = np.frombuffer(ids + closing, dtype="<u4").astype(f"<u{width}").tobytes()
                 frames.append(writer.compress(raw))

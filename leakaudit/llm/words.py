@@ -23,22 +23,38 @@ _LOWER[65:91] += 32
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+#: Sums run over pieces of this many bytes or words, so the tables of powers have a fixed size.
+PIECE = 1 << 17
 
 
-def _power_tables(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < n; kept between calls."""
-    known = _powers.get(int(base))
-    if known is None or len(known[0]) < n:
-        size = 1 << max(16, int(n - 1).bit_length())
-        inverse = np.uint64(pow(int(base), -1, 2**64))
-        tables = []
-        for factor in (base, inverse):
-            steps = np.full(size, factor, dtype=np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        known = _powers[int(base)] = (tables[0], tables[1])
-    return known
+def _power_tables(base: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """base**i and base**-i modulo 2**64 for i up to PIECE."""
+    tables = []
+    for factor in (base, np.uint64(pow(int(base), -1, 2**64))):
+        steps = np.full(PIECE + 1, factor, dtype=np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    return tables[0], tables[1]
+
+
+_POWERS = {base: _power_tables(base) for base in (_BYTE_BASE, _WORD_BASE)}
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
+    """The polynomial of each run values[start:end]; there are at most PIECE values."""
+    power, inverse = _POWERS[base]
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[: len(values)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def _long_run(data: np.ndarray, values: np.ndarray, base: np.uint64) -> np.uint64:
+    """The polynomial of one run of any length: that of each piece, moved to its place."""
+    total = 0
+    for begin in range(0, len(data), PIECE):
+        piece = values[data[begin : begin + PIECE]]
+        total += int(_runs(piece, np.array([0]), np.array([len(piece)]), base)[0]) * pow(int(base), begin, 2**64)
+    return np.uint64(total % 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,10 +94,18 @@ class Words:
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
         values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-        power, inverse = _power_tables(_BYTE_BASE, len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(values[self.data] * power[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        out, word = np.empty(len(self.starts), dtype=np.uint64), 0
+        while word < len(out):
+            begin = self.starts[word]
+            stop = int(np.searchsorted(self.ends, begin + PIECE, side="right"))
+            if stop > word:
+                piece = values[self.data[begin : self.ends[stop - 1]]]
+                out[word:stop] = _runs(piece, self.starts[word:stop] - begin, self.ends[word:stop] - begin, _BYTE_BASE)
+            else:  # a word longer than a piece
+                stop = word + 1
+                out[word] = _long_run(self.data[begin : self.ends[word]], values, _BYTE_BASE)
+            word = stop
+        return mix(out)
 
 
 def split_words(column: pa.Array) -> Words:
@@ -101,18 +125,20 @@ def windows(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
     n = len(word_hashes)
     if n < size:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    power, inverse = _power_tables(_WORD_BASE, n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(word_hashes * power[:n], out=sums[1:])
     whole = np.ones(n - size + 1, dtype=bool)
     for back in range(1, size):  # windows that would run over the end of a text
         crossing = first[1:-1] - back
         whole[crossing[(crossing >= 0) & (crossing < len(whole))]] = False
     at = np.flatnonzero(whole)
-    return mix((sums[at + size] - sums[at]) * inverse[at]), at
+    out, step = np.empty(len(at), dtype=np.uint64), PIECE - size + 1
+    for begin in range(0, n - size + 1, step):
+        own = slice(*np.searchsorted(at, (begin, begin + step)))
+        starts = at[own] - begin
+        out[own] = _runs(word_hashes[begin : begin + PIECE], starts, starts + size, _WORD_BASE)
+    return mix(out), at
 
 
-def batches_by_size(batches, column: str, most: int = 2_000_000):
+def batches_by_size(batches, column: str, most: int = 1_000_000):
     """Cut record batches so that the texts of each hold about ``most`` bytes; a longer text comes alone, whole."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
