@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leakaudit.llm.tables import documents_of, settled
+from leakaudit.llm.tables import documents_of, join_spread, settled
 
 SHARDS = 16
 ROUNDS = 3
@@ -37,9 +37,11 @@ def propagate(nodes: DataFrame, links: DataFrame, quota: int, shards: int = SHAR
     Neighbours that move to the same place because of the same ``near`` are granted together where there is room.
     """
     labels = nodes.select("node", start_shard(shards).alias("shard"))
+    looked_at = settled(links.groupBy("near").agg(F.count("*").alias("links")), "looked-at")
+    n_links = links.count()
     for step in range(rounds):
-        near = labels.select(F.col("node").alias("near"), F.col("shard").alias("to"))
-        votes = links.join(near, "near").groupBy("node", "to").agg(F.count("*").alias("votes"), F.min("near").alias("near"))
+        near = looked_at.join(labels.select(F.col("node").alias("near"), F.col("shard").alias("to")), "near")
+        votes = join_spread(links, near, "near", "links", n_links).groupBy("node", "to").agg(F.count("*").alias("votes"), F.min("near").alias("near"))
         best = votes.groupBy("node").agg(F.max(F.struct("votes", (-F.col("near")).alias("back"), "to")).alias("best")).select("node", "best.to", (-F.col("best.back")).alias("near"))
         wish = settled(labels.join(best, "node").where("shard <> to").select("node", "shard", "to", "near"), "wishes")
         if wish.isEmpty():
@@ -48,7 +50,7 @@ def propagate(nodes: DataFrame, links: DataFrame, quota: int, shards: int = SHAR
         leaving = {r["shard"]: r["count"] for r in wish.groupBy("shard").count().collect()}
         # groups that would fill much of a shard come after all others and are split where they don't fit
         by_near = wish.groupBy("to", "near").agg(F.count("*").alias("movers"))
-        large = by_near.where(F.col("movers") > quota // 20).select("to", "near", F.lit(True).alias("large"))
+        large = F.broadcast(by_near.where(F.col("movers") > quota // 20).select("to", "near", F.lit(True).alias("large")))  # about 20 for each shard at most
         demand = {r["to"]: r for r in by_near.groupBy("to").agg(F.sum(F.when(F.col("movers") <= quota // 20, F.col("movers")).otherwise(0)).alias("small"), F.sum("movers").alias("all")).collect()}
         small_share, large_share = [0.0] * shards, [0.0] * shards
         for shard, row in demand.items():
@@ -114,11 +116,12 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, rounds: int = RO
             F.when(F.length(text) > 0, F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b"))).alias("same"),
         ), "texts",
     )
-    groups = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("node").alias("near"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("node").alias("near"), F.count("*").alias("n")).where("n > 1")
     # Each copy looks at the first one, which stays: as many links as copies, and no two that swap places.
-    members = settled(rows.select("node", "same").join(groups, "same").select("node", "near"), "links")
+    n_rows = rows.count()
+    members = settled(join_spread(rows.select("node", "same"), groups, "same", "n", n_rows).where("near IS NOT NULL").select("node", "near"), "links")
     # Rows without links make room for linked ones at the end, so only linked rows count towards a quota.
-    labels = propagate(members.select("node"), members.where("node <> near"), -(-rows.count() // shards), shards, rounds)
+    labels = propagate(members.select("node"), members.where("node <> near"), -(-n_rows // shards), shards, rounds)
     placed = rows.select("node").join(labels, "node", "left").select("node", F.coalesce("shard", start_shard(shards)).alias("shard"), F.col("shard").isNotNull().alias("linked"))
     return rows.drop("same").join(even_out(settled(placed, "placed"), shards), "node").drop("node", "linked")
 

@@ -29,3 +29,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+#: Keys that hold more than this part of all rows, which are fewer than this many, are joined by broadcast.
+OFTEN = 10_000
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Left join of ``total`` rows to a table with one row for each key, where a key may hold any part of the rows.
+
+    ``count`` names the table's column that says how many rows have the key; it isn't part of the result. The few keys
+    with very many rows meet them where they are, so no task gathers them, and rows without a key aren't moved either.
+    """
+    often = F.col(count) * OFTEN > total
+    few = F.broadcast(table.where(often).drop(count))
+    others = rows.where(F.col(key).isNotNull()).join(few, key, "left_anti").join(table.where(~often).drop(count), key, "left")
+    return others.unionByName(rows.join(few, key)).unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
