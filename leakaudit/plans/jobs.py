@@ -13,11 +13,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
-from leakaudit.operators import chains, inject, insights, quality, schedules
+from leakaudit.operators import chains, followup, inject, insights, quality, schedules
 from leakaudit.operators import reports as P
 from leakaudit.operators.staging import StagedTables
 from leakaudit.plans import history
 from leakaudit.plans.audit import Audit
+from leakaudit.sources import exports
 from leakaudit.sources.tables import SourceTables
 
 
@@ -263,3 +264,18 @@ def deal_to_cash(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAUL
 def acv_bridge_by_month(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
     contracts = _audit(spark, source_dir, cfg, fmt).t("contracts")
     return insights.acv_bridge_by_month(contracts, chains.renewal_chain_roots(contracts))
+
+
+# Following up on findings.
+
+def early_warnings(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
+    a = _audit(spark, source_dir, cfg, fmt)
+    return followup.early_warnings(a.opportunity_current_stage, a.t("opportunities"), a.contract_billing_expected, a.cfg)
+
+
+def finding_evidence(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> DataFrame:
+    return followup.finding_evidence(_audit(spark, source_dir, cfg, fmt))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.revenue_restatements(spark.read.parquet(f"{source_dir.rstrip('/')}/billing_export.parquet"))

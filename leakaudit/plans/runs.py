@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leakaudit import config as C
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
-from leakaudit.operators import inject, quality, reports
+from leakaudit.operators import followup, inject, quality, reports
 from leakaudit.operators.detectors import nrr_decay
 from leakaudit.operators.reconcile import cohort_retention
 from leakaudit.operators.staging import StagedTables
@@ -303,3 +305,28 @@ def export_audit(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAUL
     audit = Audit(stored | {name: shared[name] for name in ("leads", "reps", "commission_plans")}, cfg)
     return audit.findings.distinct()
 
+
+
+def attribution_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restore lost lead links where one lead fits, and publish the deals with them."""
+    audit, root = Audit.from_dir(spark, source_dir), run_dir(spark, "repaired", source_dir)
+    repaired = followup.attribution_repair(audit.attribution_gaps, audit.raw["opportunities"], audit.raw["leads"])
+    stored = spark.read.parquet(pub.publish_table(repaired, root, "attribution_repair")[0])
+    pub.publish_table(followup.with_restored_leads(audit.raw["opportunities"], stored), root, "opportunities")
+    return stored
+
+
+def correction_run(spark: SparkSession, source_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Draft correcting entries, apply them, audit the corrected tables and publish what remains.
+
+    Fails if a repeated bill, an under-billed contract or an overpaid commission remains.
+    """
+    audit, root = Audit.from_dir(spark, source_dir, cfg), run_dir(spark, "corrected", source_dir)
+    entries = spark.read.parquet(pub.publish_table(followup.correction_entries(audit), root, "correction_entries")[0])
+    corrected = followup.corrected_tables(audit.raw["invoices"], audit.raw["commissions"], entries, cfg)
+    stored = {name: spark.read.parquet(pub.publish_table(df, root, name)[0]) for name, df in corrected.items()}
+    pub.publish_table(Audit({**audit.raw, **stored}, cfg).findings, root, "remaining_findings")
+    wrong = pub.read_published(spark, root, "remaining_findings").where(F.col("leak_type").isin(C.DUPLICATE_REVENUE, C.UNDER_BILLING, C.COMMISSION_OVERPAYMENT))
+    if remaining := wrong.limit(5).collect():
+        raise L.CalibrationError(f"the corrections leave findings: {remaining}")
+    return entries

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,12 +131,12 @@ BILLS = (
 BILL_CHANGES = T.StructType([*SOURCE_SCHEMAS["invoices"].fields, T.StructField("delivery_no", T.LongType()), T.StructField("is_void", T.BooleanType())])
 
 
-def bill_changes(billing_export: DataFrame) -> MappedExport:
-    """New, changed and voided bills; a void needs nothing but its bill's number."""
+def bill_changes(billing_export: DataFrame, keep: tuple[str, ...] = ()) -> MappedExport:
+    """New, changed and voided bills; a void needs nothing but its bill's number. Columns in ``keep`` stay as they are."""
     action = Value("action", "is_void", partial(read_word, words={"new": False, "change": False, "void": True}))
     is_void = F.coalesce(action.of(F.col("action")), F.lit(False))
-    mapped = map_export(billing_export, "billing_export", (action, *BILLS), keep=("delivery_no",), excused=is_void, always=("action", "bill_no"))
-    return MappedExport(mapped.records.select(*BILL_CHANGES.names), mapped.quarantined)
+    mapped = map_export(billing_export, "billing_export", (action, *BILLS), keep=("delivery_no", *keep), excused=is_void, always=("action", "bill_no"))
+    return MappedExport(mapped.records.select(*BILL_CHANGES.names, *keep), mapped.quarantined)
 
 
 def remaining_bills(changes: DataFrame) -> DataFrame:
@@ -145,6 +145,27 @@ def remaining_bills(changes: DataFrame) -> DataFrame:
     return last.where(~F.col("last.is_void")).select(*[F.col("invoice_id") if c == "invoice_id" else F.col(f"last.{c}") for c in SOURCE_SCHEMAS["invoices"].names])
 
 
+def revenue_restatements(billing_export: DataFrame) -> DataFrame:
+    """Billed revenue of each month as each later month end knew it: late, changed and voided bills restate it.
+
+    A change counts from the month end after its arrival until that of a change delivered later. Both ends are
+    summed up by month first, so the months since are filled in over few rows.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int")), "month")
+    last = billing_export.agg(F.max(month)).first()[0]
+    later = Window.partitionBy("invoice_id").orderBy(F.col("delivery_no").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    known = bill_changes(billing_export, keep=("arrived_at",)).records.withColumn("known", month).withColumn("replaced", F.min("known").over(later))
+    counted = known.where(~F.col("is_void") & (F.col("replaced").isNull() | (F.col("replaced") > F.col("known"))))
+    steps = F.array(F.struct(F.col("known").alias("month"), F.lit(1).alias("n")), F.struct(F.col("replaced").alias("month"), F.lit(-1).alias("n")))
+    changes = counted.select("period_month", "amount", F.explode(steps).alias("step")).where("step.month IS NOT NULL")
+    by_month = changes.groupBy("period_month", "step.month").agg(F.sum("step.n").alias("n"), F.sum(F.col("amount") * F.col("step.n")).alias("amount"))
+    since = F.explode(F.sequence("month", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")))
+    return (
+        by_month.select("period_month", "n", "amount", since.alias("month")).groupBy(F.last_day("month").alias("reported_on"), "period_month")
+        .agg(F.sum("n").cast("bigint").alias("bill_count"), F.sum("amount").cast(MONEY).alias("billed_amount")).where("bill_count > 0")
+    )
+
+
 def _listed(records: DataFrame, key: str, items: str, id_column: str, table: str) -> DataFrame:
     """The items of all records' lists as rows of a table, numbered within their record."""
     rows = records.select(key, F.posexplode(items).alias("_nth", "_item")).select(F.concat_ws("-", key, F.col("_nth") + 1).alias(id_column), key, "_item.*")
