@@ -6,35 +6,39 @@ log, so stopping and restarting from the checkpoint neither loses nor repeats
 a finding. No watermark drops rows: bills may arrive months late, and every
 one counts.
 
-* ``duplicate_watch``: state per bill group (contract, month, amount) is just
-  the lowest invoice id seen, so a bill is flagged as soon as a lower id of
-  its group is known, including a former first bill displaced by a late one.
+* ``duplicate_watch``: every distinct bill passes once, however often it is
+  delivered; the bills so far are ranked when the result is read, so a late
+  lower id displaces a former first bill.
 * ``churn_watch``: a built-in streaming ``max`` of the billed month per
   contract; the current findings join that state with the contract table.
-* ``quarantine_watch``: known contracts pass; the first copy of an invoice is
-  loaded and later copies are quarantined, with one flag of state per id.
+* ``quarantine_watch``: a built-in streaming count of the copies of each row.
+  One copy of an invoice with a known contract is loaded; all others and
+  those without one are quarantined.
 * ``overpayment_watch``: payouts and approvals stream in together; a built-in
   streaming aggregate keeps the payout and the approval sum per commission,
   so a late approval clears an earlier finding.
+
+All state belongs to built-in operators and lies in RocksDB, so it may outgrow
+the executors' memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
 from leakaudit.operators import detectors as D
 from leakaudit.operators import reconcile as R
 from leakaudit.schemas import MONEY, SOURCE_SCHEMAS
-from leakaudit.streaming import state_fns
 from leakaudit.streaming.sink import BatchLog
 
 INVOICE_SCHEMA = SOURCE_SCHEMAS["invoices"]
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,39 +53,25 @@ def _start(stream: DataFrame, log: BatchLog, checkpoint: str, output_mode: str =
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(log.writer()).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(availableNow=True).start()
+    spark = stream.sparkSession
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the settings it started with
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 # Duplicate bills.
 
-DUPLICATE_SCHEMA = T.StructType(
-    [
-        T.StructField("invoice_id", T.StringType()),
-        T.StructField("contract_id", T.StringType()),
-        T.StructField("account_id", T.StringType()),
-        T.StructField("period_month", T.DateType()),
-        T.StructField("euro_impact", MONEY),
-        T.StructField("reason_code", T.StringType()),
-    ]
-)
-_LOWEST_SEEN = T.StructType([T.StructField("invoice_id", T.StringType()), T.StructField("account_id", T.StringType())])
-
-
-def duplicate_flags(invoices: DataFrame) -> DataFrame:
-    """Streaming flags of bills repeating a lower-id bill of the same contract, month and amount."""
-    return invoices.groupBy(*R.BILL_GROUP).applyInPandasWithState(
-        state_fns.flag_higher_ids, DUPLICATE_SCHEMA, _LOWEST_SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def duplicate_watch(spark: SparkSession, feed_dir: str, out_dir: str, max_files_per_trigger: int | None = None):
-    stream = duplicate_flags(read_feed(spark, feed_dir, "invoices", max_files_per_trigger))
-    return _start(stream, BatchLog(f"{out_dir}/flags"), f"{out_dir}/_checkpoint")
+    bills = read_feed(spark, feed_dir, "invoices", max_files_per_trigger).select(*R.INVOICE_COLUMNS).dropDuplicates()
+    return _start(bills, BatchLog(f"{out_dir}/bills"), f"{out_dir}/_checkpoint")
 
 
 def current_duplicates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Flagged bills so far; a bill re-delivered after being flagged appears once."""
-    return BatchLog(f"{out_dir}/flags").read(spark, DUPLICATE_SCHEMA).drop("batch_id").dropDuplicates(["invoice_id"])
+    """Bills so far that repeat a lower-id bill of the same contract, month and amount."""
+    return D.duplicate_invoices(R.invoices_ranked(BatchLog(f"{out_dir}/bills").read(spark, INVOICE_SCHEMA)))
 
 
 # Silent churn.
@@ -111,41 +101,45 @@ def current_silent_churn(
 
 # Feed validation and quarantine.
 
-_ROUTED = T.StructType(
-    [f for f in INVOICE_SCHEMA.fields] + [T.StructField("reason", T.StringType())]
-)
-_SEEN = T.StructType([T.StructField("loaded", T.BooleanType())])
-QUARANTINE_SCHEMA = T.StructType(
-    [T.StructField("invoice_id", T.StringType()), T.StructField("contract_id", T.StringType()),
-     T.StructField("reason", T.StringType())]
+UNKNOWN_CONTRACT = "unknown_contract"
+REPEATED_ROW = "repeated_row"
+_RECEIVED = T.StructType(
+    [*INVOICE_SCHEMA.fields, T.StructField("known", T.BooleanType()), T.StructField("copies", T.LongType())]
 )
 
 
-def routed_invoices(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
-    known = contracts.select("contract_id").distinct().withColumn("_known", F.lit(True))
-    marked = invoices.join(known, "contract_id", "left").select(
-        *INVOICE_SCHEMA.fieldNames(), F.coalesce(F.col("_known"), F.lit(False)).alias("_known")
-    )
-    return marked.groupBy("invoice_id").applyInPandasWithState(
-        state_fns.route_copies, _ROUTED, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
+def copies_received(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """How many copies of each invoice row have arrived, and whether its contract is known."""
+    known = contracts.select("contract_id").distinct().withColumn("known", F.lit(True))
+    marked = invoices.join(known, "contract_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    return marked.groupBy(*INVOICE_SCHEMA.names, "known").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def quarantine_watch(
     spark: SparkSession, feed_dir: str, contracts: DataFrame, out_dir: str, max_files_per_trigger: int | None = None
 ):
-    stream = routed_invoices(read_feed(spark, feed_dir, "invoices", max_files_per_trigger), contracts)
-    return _start(stream, BatchLog(f"{out_dir}/routed"), f"{out_dir}/_checkpoint")
+    received = copies_received(read_feed(spark, feed_dir, "invoices", max_files_per_trigger), contracts)
+    return _start(received, BatchLog(f"{out_dir}/received"), f"{out_dir}/_checkpoint", output_mode="update")
+
+
+def _received(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every distinct row so far with its copies; ``loaded`` marks one row of each invoice with a known contract."""
+    rows = BatchLog(f"{out_dir}/received").read(spark, _RECEIVED)
+    latest = rows.groupBy(*INVOICE_SCHEMA.names, "known").agg(F.max("copies").alias("copies"))
+    versions = Window.partitionBy("invoice_id", "known").orderBy(*INVOICE_SCHEMA.names)
+    return latest.withColumn("loaded", F.col("known") & (F.row_number().over(versions) == 1))
 
 
 def loaded_invoices(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = BatchLog(f"{out_dir}/routed").read(spark, _ROUTED)
-    return rows.where(F.col("reason").isNull()).select(*INVOICE_SCHEMA.fieldNames())
+    return _received(spark, out_dir).where("loaded").select(*INVOICE_SCHEMA.names)
 
 
 def quarantined_invoices(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = BatchLog(f"{out_dir}/routed").read(spark, _ROUTED)
-    return rows.where(F.col("reason").isNotNull()).select("invoice_id", "contract_id", "reason")
+    """One row for each delivered row that was not loaded, with the reason."""
+    refused = F.col("copies") - F.col("loaded").cast("long")
+    reason = F.when(F.col("known"), REPEATED_ROW).otherwise(UNKNOWN_CONTRACT)
+    rows = _received(spark, out_dir).withColumn("refused", refused).where("refused > 0")
+    return rows.select("invoice_id", "contract_id", reason.alias("reason"), F.explode(F.sequence(F.lit(1), "refused"))).drop("col")
 
 
 # Commission overpayments.
