@@ -1,40 +1,37 @@
 """Benchmark decontamination by templates, so that re-parameterised questions are found too.
 
 Numbers (also prices and negative ones), names and units become typed placeholders: "Ann ran 5 km" and "Bob ran 7
-miles" have one template. Windows of ``WINDOW`` template words of all documents are
-looked up among those of the benchmark. Windows with the item's own words always count. The other
-matching windows of a run count only if their slots are consistent: whatever stands for one value of
-the item stands for it in all of them. A document is contaminated by an item if the windows that
+miles" have one template. Windows of ``WINDOW`` template words of all documents are joined by hash with those of
+the benchmark. Windows with the item's own words always count. The other matching windows of a run count only if
+their slots are consistent: whatever stands for one value of the item stands for it in all of them, and
+two names of the item never become one. Two numbers may. A document is contaminated by an item if the windows that
 count are at least ``share`` of the item's.
 
 Any capitalised word may be a name, so a template with more placeholders than other words is
 no evidence. Such windows count only if they match word for word, whatever the case of the letters;
 texts in capitals and items made of names or numbers are found by these. The share is
 taken of all windows of the item or of those with a usable template, whichever is larger. An item with fewer words than a window is one window; one with
-fewer than four words is too short to be matched. NULL texts match nothing.
+fewer than four words is too short to be matched. NULL texts match nothing. Repeated rows with one doc_id and text are reported once.
 
-The benchmark is sent to all tasks in blocks of bounded size; a larger one takes more passes.
+Before the join, a bitmap of fixed size over the benchmark's hashes drops nearly all windows that match nothing.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakaudit.llm.tables import documents_of
-from leakaudit.llm.words import Words, batches_by_size, split_words, windows
+from leakaudit.llm.tables import documents_of, settled
+from leakaudit.llm.words import Words, batches_by_size, mix, split_words, windows
 
 WINDOW = 8
 LEAST_WORDS = 4
 SHARE = 0.5
-#: Characters of benchmark text that one pass over the documents compares.
-BLOCK_BYTES = 8_000_000
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers "
     "mg g kg lb lbs oz ton tons gram grams kilogram kilograms pound pounds ounce ounces ml l liter liters litre litres gallon gallons "
@@ -44,8 +41,12 @@ UNITS = (
 
 _PUNCTUATION = np.isin(np.arange(256), np.frombuffer(b""".,;:!?"'()[]{}""", dtype=np.uint8))
 _NUMBER, _UNIT, _NAME = (np.uint64(x) for x in (101, 102, 103))
-_FILTER_BITS = 22
-_REPORT = "doc_id long, item_id long, windows_found long, item_windows long, begin_word long, end_word long, exact boolean"
+#: The bitmap has one bit for each value of this many leading bits of a hash: 8 MB.
+_BITMAP_BITS = 26
+_BUCKET_BITS = 32_768
+#: One row for each window of a text; ``slots`` are the values behind its placeholders, with their type in the last two bits.
+_WINDOW = "id long, mark string, key long, words long, size int, equal boolean, begin int, last int, slots array<long>, solid boolean, n_windows int, n_solid int"
+_NAME_SLOT = 3
 
 
 @dataclass
@@ -67,24 +68,6 @@ class Template:
         return shapes, windows(self.value, self.first, size)[0], at, 2 * (slots[at + size] - slots[at]) <= size
 
 
-class Lookup:
-    """Hashes with their places, sorted by hash."""
-
-    def __init__(self, hashes: np.ndarray, places: np.ndarray):
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], places[order]
-        self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each index into ``hashes`` with each place that has the same hash."""
-        likely = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
-        low, high = np.searchsorted(self.hashes, hashes[likely]), np.searchsorted(self.hashes, hashes[likely], "right")
-        times = high - low
-        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        return np.repeat(likely, times), self.places[np.repeat(low, times) + nth]
-
-
 def _unit_hashes() -> np.ndarray:
     return np.sort(split_words(pa.array([UNITS])).hashes(lower=True))
 
@@ -152,117 +135,143 @@ def template_of(column: pa.Array) -> Template:
     return Template(words.first, shape, value)
 
 
-class Benchmark:
-    """A block of benchmark items and their windows, sorted by hash."""
-
-    def __init__(self, item_ids: list, texts: list[str]):
-        self.item_ids = item_ids
-        self.template = template_of(pa.array(texts, pa.string()))
-        lengths = np.diff(self.template.first)
-        item_of = np.repeat(np.arange(len(lengths)), lengths)
-        self.by_size, self.n_windows, self.n_solid = {}, np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
-        self.words, self.solid = np.zeros(len(item_of), dtype=np.uint64), np.zeros(len(item_of), dtype=bool)
+def _keys(hashes: np.ndarray, size: int, equal: bool) -> np.ndarray:
+    """Join keys; windows of other sizes and hashes of templates and of words never meet."""
+    return mix(hashes ^ np.uint64(size + 64 * equal))
+
+
+def _slots(template: Template, at: np.ndarray, size: int) -> pa.ListArray:
+    """For each window the values behind its placeholders, in order."""
+    places = at[:, None] + np.arange(size)
+    used = template.slots[places]
+    own = places[used]
+    values = template.value[own] & ~np.uint64(3) | (template.shape[own] - np.uint64(100))
+    offsets = np.r_[0, np.cumsum(used.sum(axis=1))].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
+def _rows(batch: pa.RecordBatch, template: Template, size: int, equal: bool, keys, words, at, last, solid, n_windows=None, n_solid=None) -> pa.RecordBatch:
+    text = np.searchsorted(template.first, at, "right") - 1
+    count = lambda of_text: pa.nulls(len(at), pa.int32()) if of_text is None else pa.array(of_text[text].astype(np.int32))
+    columns = {
+        "id": batch.column("id").take(pa.array(text)),
+        "mark": batch.column("mark").take(pa.array(text)),
+        "key": pa.array(keys.view(np.int64)),
+        "words": pa.array(words.view(np.int64)),
+        "size": pa.array(np.full(len(at), size, dtype=np.int32)),
+        "equal": pa.array(np.full(len(at), equal)),
+        "begin": pa.array((at - template.first[text]).astype(np.int32)),
+        "last": pa.array((last - template.first[text]).astype(np.int32)),
+        "slots": pa.array([[]] * len(at), pa.list_(pa.int64())) if equal else _slots(template, at, size),
+        "solid": pa.array(solid),
+        "n_windows": count(n_windows),
+        "n_solid": count(n_solid),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _item_windows(batches):
+    """All windows of benchmark items, once by their words and, if the template is evidence, once by it."""
+    for batch in batches_by_size(batches, "text"):
+        template = template_of(batch.column("text"))
+        lengths = np.diff(template.first)
+        text_of = np.repeat(np.arange(len(lengths)), lengths)
         for size in np.unique(np.minimum(lengths[lengths >= LEAST_WORDS], WINDOW)).tolist():
-            shapes, words, at, solid = self.template.windows(size)
-            own = np.minimum(lengths[item_of[at]], WINDOW) == size
+            shapes, words, at, solid = template.windows(size)
+            own = np.minimum(lengths[text_of[at]], WINDOW) == size
             shapes, words, at, solid = shapes[own], words[own], at[own], solid[own]
-            self.by_size[size] = Lookup(shapes[solid], at[solid]), Lookup(words, at)
-            self.words[at], self.solid[at] = words, solid
-            self.n_windows += np.bincount(item_of[at], minlength=len(lengths))
-            self.n_solid += np.bincount(item_of[at[solid]], minlength=len(lengths))
-        self.item_of = item_of
-
-    def matches(self, column: pa.Array, share: float) -> list[dict]:
-        """A row for each text and item that contaminates it."""
-        texts = template_of(column)
-        found = []
-        for size, (by_shape, by_words) in self.by_size.items():
-            shapes, words, at, solid = texts.windows(size)
-            same, place = by_words.pairs(words)
-            found.append(np.stack([at[same], place, np.full(len(same), size), np.ones(len(same), np.int64)]))
-            usable = np.flatnonzero(solid)
-            like, place = by_shape.pairs(shapes[usable])
-            like = usable[like]
-            changed = words[like] != self.words[place]
-            found.append(np.stack([at[like], place, np.full(len(like), size), np.zeros(len(like), np.int64)])[:, changed])
-        if not found or not sum(x.shape[1] for x in found):
-            return []
-        at, place, size, same = np.concatenate(found, axis=1)
-        text = np.searchsorted(texts.first, at, "right") - 1
-        item = self.item_of[place]
-        order = np.lexsort((at, at - place, item, text))
-        at, place, size, same, text, item = (x[order] for x in (at, place, size, same, text, item))
-        change = lambda *keys: np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True]).tolist()
-        good: dict[tuple[int, int], list[np.ndarray]] = {}
-        runs = change(text, item, at - place)
-        for a, b in zip(runs, runs[1:]):
-            kept = np.arange(a, b)
-            changed = kept[same[a:b] == 0]
-            if len(changed):
-                covered = np.unique((place[changed, None] + np.arange(size[a])).ravel())
-                slots = covered[self.template.slots[covered]]
-                here, there = self.template.value[slots], texts.value[slots + (at[a] - place[a])]
-                if len(np.unique(here)) != len(np.unique(np.stack([here, there]), axis=1).T):
-                    kept = kept[same[a:b] == 1]
-            if len(kept):
-                good.setdefault((int(text[a]), int(item[a])), []).append(kept)
-        out = []
-        for (i, j), parts in good.items():
-            kept = np.concatenate(parts)
-            places = np.unique(place[kept])
-            n, total = max(((len(places), int(self.n_windows[j])), (int(self.solid[places].sum()), int(self.n_solid[j]))), key=lambda x: x[0] / max(1, x[1]))
-            if n >= share * total:
-                begin = int(at[kept].min()) - int(texts.first[i])
-                end = int((at[kept] + size[kept]).max()) - int(texts.first[i])
-                out.append({"text": i, "item_id": self.item_ids[j], "windows_found": n, "item_windows": total, "begin_word": begin, "end_word": end, "exact": bool(same[kept].all())})
-        return out
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int):
-    """The benchmark as broadcast blocks of about ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-total // block_bytes)
-    for i in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows]))
-
-
-def _reporter(block, share):
-    def report(batches):
-        for batch in batches_by_size(batches, "text"):
-            rows = block.value.matches(batch.column("text"), share)
-            ids = batch.column("doc_id")
-            yield pa.RecordBatch.from_pylist([r | {"doc_id": ids[r["text"]].as_py()} for r in rows], schema=_REPORT_SCHEMA)
-
-    return report
+            counts = [np.bincount(text_of[x], minlength=len(lengths)) for x in (at, at[solid])]
+            yield _rows(batch, template, size, True, _keys(words, size, True), words, at, at, solid, *counts)
+            yield _rows(batch, template, size, False, _keys(shapes[solid], size, False), words[solid], at[solid], at[solid], solid[solid], *counts)
 
 
-_REPORT_SCHEMA = pa.schema([(x.split()[0], pa.bool_() if x.endswith("boolean") else pa.int64()) for x in _REPORT.split(", ")])
+def _document_windows(bitmap, sizes: list[int]):
+    """The windows of documents that may be in the benchmark; one with the same words comes once for each document."""
 
+    def may_match(keys: np.ndarray) -> np.ndarray:
+        bit = keys >> np.uint64(64 - _BITMAP_BITS)
+        return (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-def _remover(block, share):
-    def remove(batches):
+    def find(batches):
         for batch in batches_by_size(batches, "text"):
-            clean = np.ones(len(batch), dtype=bool)
-            clean[[r["text"] for r in block.value.matches(batch.column("text"), share)]] = False
-            yield batch.filter(pa.array(clean))
-
-    return remove
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, share: float = SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+            template = template_of(batch.column("text"))
+            for size in sizes:
+                shapes, words, at, solid = template.windows(size)
+                keys = _keys(words, size, True)
+                some = np.flatnonzero(may_match(keys))
+                text = np.searchsorted(template.first, at[some], "right")
+                order = np.lexsort((some, keys[some], text))
+                some, text = some[order], text[order]
+                new = np.r_[True, (keys[some][1:] != keys[some][:-1]) | (text[1:] != text[:-1])][: len(some)]
+                one, last = some[new], some[np.r_[new[1:], True][: len(some)]]
+                yield _rows(batch, template, size, True, keys[one], words[one], at[one], at[last], solid[one])
+                keys = _keys(shapes, size, False)
+                some = np.flatnonzero(solid & may_match(keys))
+                yield _rows(batch, template, size, False, keys[some], words[some], at[some], at[some], solid[some])
+
+    return find
+
+
+def _texts(rows: DataFrame, key: str) -> DataFrame:
+    text = F.col("text").cast("string")
+    return rows.select(F.col(key).cast("long").alias("id"), F.md5(text).alias("mark"), text.alias("text")).where("text IS NOT NULL")
+
+
+def _bitmap(items: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of each key."""
+    bit = F.shiftrightunsigned("key", 64 - _BITMAP_BITS) + 1
+    buckets = items.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((1 << _BITMAP_BITS) // _BUCKET_BITS * (_BUCKET_BITS // 8), dtype=np.uint8).reshape(-1, _BUCKET_BITS // 8)
+    for row in buckets.collect():  # at most as many as the bitmap has
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return out.ravel()
+
+
+def _consistent(pairs) -> F.Column:
+    """Each value of the item has one value in the document, and no two names of the item share one."""
+    names = F.filter(pairs, lambda p: p["here"].bitwiseAND(3) == _NAME_SLOT)
+    return (F.size(F.array_distinct(pairs["here"])) == F.size(pairs)) & (F.size(F.array_distinct(names["there"])) == F.size(names))
+
+
+def _found(documents: DataFrame, benchmark: DataFrame, share: float) -> DataFrame:
+    """The report, with the hash of each document's text as ``mark``."""
+    items = settled(_texts(benchmark, "item_id").distinct().mapInArrow(_item_windows, _WINDOW), "benchmark-windows")
+    sizes = [row["size"] for row in items.select("size").distinct().collect()]
+    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(items))
+    d = _texts(documents, "doc_id").mapInArrow(_document_windows(bitmap, sizes), _WINDOW).alias("d")
+    same_window = (F.col("d.key") == F.col("i.key")) & (F.col("d.equal") | (F.col("d.words") != F.col("i.words")))
+    matches = d.join(items.alias("i"), same_window).select(
+        F.col("d.id").alias("doc_id"), "d.mark", F.col("i.id").alias("item_id"), F.col("i.mark").alias("item_mark"), "d.equal",
+        F.when(~F.col("d.equal"), F.col("d.begin") - F.col("i.begin")).alias("shift"),
+        F.struct(F.col("i.begin").alias("place"), "i.solid").alias("window"),
+        F.zip_with("i.slots", "d.slots", lambda here, there: F.struct(here.alias("here"), there.alias("there"))).alias("slots"),
+        "d.begin", (F.col("d.last") + F.col("d.size")).alias("end"), "i.n_windows", "i.n_solid",
+    )
+    pair = ["doc_id", "mark", "item_id", "item_mark", "n_windows", "n_solid"]
+    runs = matches.groupBy(*pair, "equal", "shift").agg(
+        F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"), F.min("begin").alias("begin"), F.max("end").alias("end"),
+    )
+    counted = runs.where(_consistent(F.col("slots"))).withColumn("window", F.explode("windows")).groupBy(*pair).agg(
+        F.size(F.collect_set("window.place")).alias("all"), F.size(F.collect_set(F.when(F.col("window.solid"), F.col("window.place")))).alias("usable"),
+        F.min("begin").alias("begin_word"), F.max("end").alias("end_word"), F.bool_and("equal").alias("exact"),
+    )
+    by_template = F.col("usable") * F.col("n_windows") > F.col("all") * F.col("n_solid")
+    report = counted.withColumn("windows_found", F.when(by_template, F.col("usable")).otherwise(F.col("all"))).withColumn(
+        "item_windows", F.when(by_template, F.col("n_solid")).otherwise(F.col("n_windows"))
+    )
+    return report.where(F.col("windows_found") >= share * F.col("item_windows"))
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """One row for each document and benchmark item found in it; clean documents have none."""
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = [texts.mapInArrow(_reporter(block, share), _REPORT) for block in _blocks(benchmark, block_bytes)]
-    return reduce(DataFrame.unionAll, found) if found else documents.sparkSession.createDataFrame([], _REPORT)
+    numbers = [F.col(name).cast("long") for name in ("doc_id", "item_id", "windows_found", "item_windows", "begin_word", "end_word")]
+    return _found(documents, benchmark, share).select(*numbers, "exact")
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """The rows in which no benchmark item is found, with all their columns."""
-    for block in _blocks(benchmark, block_bytes):
-        documents = documents.mapInArrow(_remover(block, share), documents.schema)
-    return documents
+    found = settled(_found(documents, benchmark, share).select("mark").distinct(), "contaminated-texts")
+    return documents.join(found, F.md5(documents["text"].cast("string")) == found["mark"], "left_anti")
 
 
 def benchmark_of(spark: SparkSession, source_dir: str) -> DataFrame:
