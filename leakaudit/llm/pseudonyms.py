@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import re
 from collections.abc import Iterable
 
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 
 from leakaudit.llm.tables import documents_of
 
-DEFAULT_KEY = "change this key"
 _ROUNDS = 10
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900-01-01 to 2099-12-31
 
@@ -220,6 +220,17 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     return texts.mapInArrow(_replacer(key), "doc_id long, text string, n_values long")
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key from the setting ``spark.leakaudit.pseudonymKey`` or the environment variable ``LEAKAUDIT_PSEUDONYM_KEY``.
+
+    Without one this fails: whoever knows the key can undo the pseudonyms, so none is built in.
+    """
+    key = spark.conf.get("spark.leakaudit.pseudonymKey", None) or os.environ.get("LEAKAUDIT_PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set spark.leakaudit.pseudonymKey or LEAKAUDIT_PSEUDONYM_KEY to a secret key")
+    return key
+
+
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents with personal values replaced; the key is the setting ``spark.leakaudit.pseudonymKey``."""
-    return pseudonymize(documents_of(spark, source_dir), spark.conf.get("spark.leakaudit.pseudonymKey", DEFAULT_KEY))
+    """All documents with personal values replaced."""
+    return pseudonymize(documents_of(spark, source_dir), secret_key(spark))
