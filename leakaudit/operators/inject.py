@@ -12,6 +12,7 @@ so planted tables can be written and audited like any delivered export.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,9 +74,13 @@ def overpay_targets(rate: float = OVERPAY_RATE) -> Column:
     return sampled("overpay", "opportunity_id", rate)
 
 
-def plant_commission_overpayments(commissions: DataFrame, rate: float = OVERPAY_RATE) -> Planted:
-    """Raise about 3% of payouts by 30 to 80 percent with no approval."""
-    target = overpay_targets(rate)
+def _paid_at_least(least: Decimal | None) -> Column:
+    return F.lit(True) if least is None else F.coalesce(F.col("commission_amount") >= F.lit(least), F.lit(False))
+
+
+def plant_commission_overpayments(commissions: DataFrame, rate: float = OVERPAY_RATE, least: Decimal | None = None) -> Planted:
+    """Raise about 3% of payouts, of those of ``least`` or more if given, by 30 to 80 percent with no approval."""
+    target = overpay_targets(rate) & _paid_at_least(least)
     multiplied = F.col("commission_amount") * (130 + unit_bucket("overpay_size", "opportunity_id") % 51) / 100
     new_amount = to_money(multiplied)
     changed = commissions.withColumn(
@@ -89,13 +94,13 @@ def plant_commission_overpayments(commissions: DataFrame, rate: float = OVERPAY_
 
 
 def plant_approved_uplifts(
-    commissions: DataFrame, rate: float = UPLIFT_RATE, overpay_rate: float = OVERPAY_RATE
+    commissions: DataFrame, rate: float = UPLIFT_RATE, overpay_rate: float = OVERPAY_RATE, least: Decimal | None = None
 ) -> Planted:
     """Look-alike: raise about 2.5% of payouts by 20 to 60 percent and record a matching approval.
 
-    Skips the targets of ``plant_commission_overpayments``.
+    Skips the targets of ``plant_commission_overpayments`` and payouts below ``least``.
     """
-    target = sampled("uplift", "opportunity_id", rate) & ~overpay_targets(overpay_rate)
+    target = sampled("uplift", "opportunity_id", rate) & ~overpay_targets(overpay_rate) & _paid_at_least(least)
     size = unit_bucket("uplift_size", "opportunity_id")
     new_amount = to_money(F.col("commission_amount") * (120 + size % 41) / 100)
     changed = commissions.withColumn(
@@ -188,7 +193,7 @@ def invoice_positions(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
         .withColumn("n_invoices", F.max("from_end").over(contract))
         .withColumn("is_bill", F.col("invoice_id") == F.col("_lowest"))
         .drop("_lowest")
-        .join(contracts.select("contract_id", "status", "acv"), "contract_id", "left")
+        .join(contracts.select("contract_id", "status", "end_date", "acv"), "contract_id", "left")
     )
 
 

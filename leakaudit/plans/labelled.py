@@ -5,7 +5,8 @@
    current stage, invoices from the contracts' own schedule, commissions from
    the plan rate, and empty approval registers.
 2. ``plant_all`` plants the six leak types and the two approved look-alikes
-   with disjoint targets, and collects the ledger of what was planted.
+   with disjoint targets, and collects the ledger of what was planted. Payouts
+   and contracts on which a fault could not show stay unchanged and are listed.
 3. The planted tables and the ledger are written once to the shared
    checkpoint folder and read back, so every scoring query reuses them
    instead of repeating the whole injection lineage.
@@ -17,12 +18,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakaudit import config as C
 from leakaudit.config import DEFAULT_CONFIG, AuditConfig
-from leakaudit.functions import day_diff, lit_date, money_lit, to_money
+from leakaudit.functions import day_diff, lit_date, money_lit, sampled, to_money
 from leakaudit.operators import inject, reconcile, reports, schedules
 from leakaudit.operators.detectors import nrr_decay
 from leakaudit.operators.staging import StagedTables
@@ -38,7 +39,7 @@ class CalibrationError(AssertionError):
 
 
 def priced_floor(cfg: AuditConfig) -> Decimal:
-    """Smallest commission or monthly bill kept in a clean base.
+    """Smallest commission or monthly bill that gets a fault.
 
     Ten times the tolerance: the smallest planted change (a 10% cut of two
     bills, a 20% uplift, a 30% overpayment) then stays above the tolerance
@@ -60,7 +61,6 @@ def clean_base(
     tables read (the kept deals) and return it read back.
     """
     staged = StagedTables(raw)
-    floor = money_lit(priced_floor(cfg))
     plans = raw["commission_plans"]
     reps = raw["reps"].join(plans.select("commission_plan_id"), "commission_plan_id", "left_semi")
     rates = reps.select("rep_id", "commission_plan_id").join(
@@ -89,7 +89,7 @@ def clean_base(
         & (day_diff("_entered", lit_date(cfg.as_of)) <= cfg.stall_days)
     )
     keep = (
-        (~F.col("is_won") | (lead_ok & (to_money(F.col("amount") * F.col("commission_rate")) >= floor)))
+        (~F.col("is_won") | (lead_ok & F.col("commission_rate").isNotNull()))
         & (F.col("is_closed") | F.coalesce(open_ok, F.lit(False)))
     )
     kept_ids = materialize(deals.where(keep).select("opportunity_id"), "kept_deals")
@@ -97,8 +97,7 @@ def clean_base(
     contracts = (
         raw["contracts"]
         .join(kept_ids, "opportunity_id", "left_semi")
-        .where(to_money(F.col("acv") / 12) >= floor)
-        .where(~((F.col("status") == "Active") & (F.col("end_date") <= lit_date(cfg.as_of))))
+        .where(F.col("acv").isNotNull())
         .select(*columns("contracts"))
     )
     clean = StagedTables({"opportunities": opportunities, "contracts": contracts, "reps": reps, "commission_plans": plans})
@@ -121,17 +120,39 @@ def clean_base(
     }
 
 
+def shows_billing_faults(cfg: AuditConfig = DEFAULT_CONFIG) -> Column:
+    """Contracts with monthly bills above the floor that an audit still expects to be billed if they are Active."""
+    ended = (F.col("status") == "Active") & (F.col("end_date") <= lit_date(cfg.as_of))
+    return F.coalesce(to_money(F.col("acv") / 12) >= money_lit(priced_floor(cfg)), F.lit(False)) & ~F.coalesce(ended, F.lit(False))
+
+
+def skipped_targets(commissions: DataFrame, positions: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Payouts and contracts that were sampled for a fault or look-alike which no audit could see."""
+    sampled_payouts = inject.overpay_targets() | sampled("uplift", "opportunity_id", inject.UPLIFT_RATE)
+    big = F.coalesce(F.col("commission_amount") >= money_lit(priced_floor(cfg)), F.lit(False))
+    payouts = commissions.where(sampled_payouts & ~big).select(
+        F.lit("commission").alias("entity_type"), F.col("commission_id").alias("entity_id"), F.col("commission_amount").alias("amount")
+    )
+    chosen = inject.silent_targets() | inject.underbill_targets() | inject.credit_targets()
+    contracts = positions.where(chosen & ~shows_billing_faults(cfg)).select(F.lit("contract"), "contract_id", "acv").distinct()
+    return payouts.unionAll(contracts)
+
+
 def plant_all(
     base: Mapping[str, DataFrame], cfg: AuditConfig = DEFAULT_CONFIG, materialize: Callable = _as_is
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Plant every leak type and look-alike; returns the planted tables and the ledger.
+) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Plant every leak type and look-alike; returns the planted tables, the ledger and the targets left out.
 
     The invoice plantings are projections of one table of invoice positions
     over the clean base, which ``materialize`` may store once.
     """
-    positions = materialize(inject.invoice_positions(base["contracts"], base["invoices"]), "invoice_positions")
-    overpaid = inject.plant_commission_overpayments(base["commissions"])
-    uplifted = inject.plant_approved_uplifts(overpaid.table)
+    marked = materialize(inject.invoice_positions(base["contracts"], base["invoices"]), "invoice_positions")
+    skipped = skipped_targets(base["commissions"], marked, cfg)
+    # Targets need a number of bills, so a contract that counts none is never one.
+    positions = marked.withColumn("n_invoices", F.when(shows_billing_faults(cfg), F.col("n_invoices")).otherwise(0))
+    least = priced_floor(cfg)
+    overpaid = inject.plant_commission_overpayments(base["commissions"], least=least)
+    uplifted = inject.plant_approved_uplifts(overpaid.table, least=least)
     gaps = inject.plant_attribution_gaps(base["opportunities"])
     stalls = inject.plant_stalled_deals(base["opportunity_stage_history"], gaps.table, cfg)
     silent, underbilled = inject.plant_silent_churn(positions), inject.plant_under_billing(positions)
@@ -150,7 +171,7 @@ def plant_all(
         invoices=duplicated.table,
         billing_adjustments=credited.rows.select(*columns("billing_adjustments")),
     )
-    return tables, ledger
+    return tables, ledger, skipped
 
 
 BASE_DERIVED = ("reps", "opportunities", "opportunity_stage_history", "contracts", "invoices", "commissions")
@@ -174,6 +195,10 @@ class LabelledDataset:
     def ledger(self) -> DataFrame:
         return PathTables(self.spark, self.paths)[LEDGER_TABLE]
 
+    @property
+    def skipped(self) -> DataFrame:
+        return self.spark.read.parquet(self.paths["skipped_targets"])
+
     def audit(self, empty_registers: bool = False) -> Audit:
         tables: dict[str, DataFrame] = dict(self.tables.items())
         if empty_registers:
@@ -209,12 +234,14 @@ def build_labelled_dataset(spark: SparkSession, source_dir: str, cfg: AuditConfi
     base_tables: dict[str, DataFrame] = dict(PathTables(spark, paths).items())
     for name in ("commission_adjustments", "billing_adjustments"):
         base_tables[name] = base[name]
-    tables, ledger = plant_all(base_tables, cfg, materialize)
+    tables, ledger, skipped = plant_all(base_tables, cfg, materialize)
     for name in PLANTED:
         paths[name] = f"{folder}/{name}.parquet"
         tables[name].select(*columns(name)).write.mode("overwrite").parquet(paths[name])
     paths[LEDGER_TABLE] = f"{folder}/{LEDGER_TABLE}.parquet"
     ledger.write.mode("overwrite").parquet(paths[LEDGER_TABLE])
+    paths["skipped_targets"] = f"{folder}/skipped_targets.parquet"
+    skipped.write.mode("overwrite").parquet(paths["skipped_targets"])
     return LabelledDataset(spark, paths, cfg)
 
 

@@ -142,6 +142,11 @@ def audit_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.labelled_dataset(spark, source_dir).audit().calibration()
 
 
+def skipped_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payouts and contracts of the scored audits that got no fault because it could not show."""
+    return L.labelled_dataset(spark, source_dir).skipped
+
+
 def validate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     ds = L.labelled_dataset(spark, source_dir)
     return reports.count_reconciliation(ds.audit().findings, ds.ledger)

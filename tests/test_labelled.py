@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leakaudit import config as C
+from leakaudit.config import AuditConfig
 from leakaudit.operators import reports
 from leakaudit.plans import labelled as L
 from leakaudit.plans.audit import Audit
@@ -67,6 +68,18 @@ def test_negative_control_check_rejects_a_wrong_count(dataset):
         L.require_perfect(calibration)
 
 
+def test_small_deals_stay_in_the_base_without_faults(spark, tiny_dir):
+    cfg = AuditConfig(tolerance=Decimal("100.00"))  # so that many payouts and bills are too small to show a fault
+    small = L.build_labelled_dataset(spark, tiny_dir, cfg)
+    L.require_perfect(small.audit().calibration())
+    L.require_negative_control(small.audit(empty_registers=True).calibration(), L.lookalike_counts(small))
+    skipped = {r["entity_type"]: r["n"] for r in small.skipped.groupBy("entity_type").agg(F.count("*").alias("n")).collect()}
+    assert skipped["commission"] > 0 and skipped["contract"] > 0
+    assert small.tables["commissions"].where(F.col("commission_amount") < 1000).count() > skipped["commission"]
+    ledger = small.ledger.where(F.col("leak_type").isin(C.COMMISSION_OVERPAYMENT, C.UNDER_BILLING, C.SILENT_CHURN))
+    assert ledger.join(small.skipped, "entity_id", "left_semi").count() == 0
+
+
 def test_ledger_ids_are_unique(dataset):
     ledger = dataset.ledger
     assert ledger.count() == ledger.select("leak_id").distinct().count()
