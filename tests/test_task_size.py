@@ -10,6 +10,7 @@ from leakaudit.plans.audit import Audit
 JOBS = {
     "invoices_ranked": lambda audit: audit.invoices_ranked,
     "duplicate_invoices": lambda audit: audit.duplicate_invoices,
+    "invoices_dedup": lambda audit: audit.invoices_dedup,
 }
 
 
