@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 from factory import d, m, tables
-from leakaudit.operators import reconcile
+from leakaudit.operators import insights, reconcile
 from leakaudit.plans.audit import Audit
 
 JOBS = {
     "invoices_ranked": lambda audit: audit.invoices_ranked,
     "duplicate_invoices": lambda audit: audit.duplicate_invoices,
     "invoices_dedup": lambda audit: audit.invoices_dedup,
+    "invoice_amount_quantiles": lambda audit: insights.invoice_amount_quantiles(audit.invoices_dedup),
 }
 
 
