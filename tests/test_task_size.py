@@ -12,6 +12,7 @@ JOBS = {
     "duplicate_invoices": lambda audit: audit.duplicate_invoices,
     "invoices_dedup": lambda audit: audit.invoices_dedup,
     "invoice_amount_quantiles": lambda audit: insights.invoice_amount_quantiles(audit.invoices_dedup),
+    "top_billed_accounts": lambda audit: insights.top_billed_accounts(audit.invoices_dedup),
 }
 
 
