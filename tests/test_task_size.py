@@ -13,6 +13,7 @@ JOBS = {
     "invoices_dedup": lambda audit: audit.invoices_dedup,
     "invoice_amount_quantiles": lambda audit: insights.invoice_amount_quantiles(audit.invoices_dedup),
     "top_billed_accounts": lambda audit: insights.top_billed_accounts(audit.invoices_dedup),
+    "monthly_billed_revenue": lambda audit: insights.monthly_billed_revenue(audit.invoices_ranked),
 }
 
 
