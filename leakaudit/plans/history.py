@@ -241,18 +241,22 @@ def _contract_rows(staged: Mapping[str, DataFrame], cfg: AuditConfig, dates: lis
     credits = staged["billing_adjustments"].select(
         "contract_id", _first_seen("approved_date", dates).alias("t"), "adjustment_amount"
     ).groupBy("contract_id", "t").agg(F.sum("adjustment_amount").alias("credited"))
-    events = issued.join(billed, ["contract_id", "t"], "full_outer").join(credits, ["contract_id", "t"], "full_outer").where(
-        F.col("t").isNotNull()
-    )
     contracts = staged["contracts"].select("contract_id", "start_date", "end_date", "acv", "status")
-    running = Window.partitionBy("contract_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    zero = F.lit(0).cast(MONEY)
-    grid = _at_each(contracts, dates).join(events, ["contract_id", "t"], "left").select(
+    # A contract's totals meet it as lists of at most one entry for each date; only then is it repeated for the dates.
+    for events, value in ((issued, "last_billed"), (billed, "billed"), (credits, "credited")):
+        dated = events.where(F.col("t").isNotNull()).groupBy("contract_id").agg(F.collect_list(F.struct("t", value)).alias(value))
+        contracts = contracts.join(dated, "contract_id", "left")
+    zero = F.lit(0).cast("decimal(38,2)")
+    so_far = lambda value: F.transform(F.filter(value, lambda e: e["t"] <= F.col("t")), lambda e: e[value])
+    total = lambda value: F.coalesce(
+        F.aggregate(so_far(value), zero, lambda sum_, e: (sum_ + F.coalesce(e, zero)).cast("decimal(38,2)")), zero
+    )
+    grid = _at_each(contracts, dates).where(F.col("start_date") <= F.col("t")).select(
         "contract_id", "t", "start_date", "end_date", "acv", "status",
-        F.max("last_billed").over(running).alias("last_invoice_month"),
-        F.coalesce(F.sum("billed").over(running), zero).alias("amount_billed"),
-        F.coalesce(F.sum("credited").over(running), zero).alias("approved_reduction"),
-    ).where(F.col("start_date") <= F.col("t"))
+        F.array_max(so_far("last_billed")).alias("last_invoice_month"),
+        total("billed").alias("amount_billed"),
+        total("credited").alias("approved_reduction"),
+    )
     in_term = F.col("end_date") > F.col("t")
     status_t = F.when(in_term & F.col("status").isin("Renewed", "Churned"), F.lit("Active")).otherwise(F.col("status"))
     months = month_diff("start_date", F.least("end_date", "t")) + 1

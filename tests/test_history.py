@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from factory import d, m, tables
@@ -84,3 +85,10 @@ def test_changes_between_two_audits(spark, odd_dir):
     for first, second in ((before, now), (now, before)):
         got = [tuple(r) for r in history.audit_changes(raw, first, second).collect()]
         assert len(got) == len(found) and set(got) == expected(first, second)
+
+
+def test_contracts_are_moved_once_not_for_each_month(spark, capsys):
+    history.leak_summary_over_time(tables(spark)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Join \[contract_id#\d+\]", plan)
+    assert not re.search(r"Join \[contract_id#\d+, t#\d+\]", plan)
