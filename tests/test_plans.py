@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import normalized
+from leakaudit.operators import reconcile
 from leakaudit.plans import jobs
 from leakaudit.plans.audit import Audit
 from leakaudit.sources.tables import SourceTables
@@ -53,3 +54,10 @@ def test_sort_merge_plans_shuffle_each_input_once(spark, tiny_dir, name, shuffle
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == shuffles
+
+
+def test_shared_relations_rank_the_bills_once(spark, tiny_dir, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(reconcile, "distinct_invoices", lambda bills, rank=reconcile.distinct_invoices: ranked.append(1) or rank(bills))
+    Audit.from_dir(spark, tiny_dir).store_shared()
+    assert len(ranked) == 1
