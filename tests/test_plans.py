@@ -61,3 +61,8 @@ def test_shared_relations_rank_the_bills_once(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(reconcile, "distinct_invoices", lambda bills, rank=reconcile.distinct_invoices: ranked.append(1) or rank(bills))
     Audit.from_dir(spark, tiny_dir).store_shared()
     assert len(ranked) == 1
+
+
+def test_evidence_reads_bills_that_were_ranked_before(spark, tiny_dir, capsys):
+    jobs.finding_evidence(spark, tiny_dir).explain()
+    assert "row_number" not in capsys.readouterr().out
