@@ -6,7 +6,7 @@ import pytest
 
 from compare import normalized
 from leakaudit.operators import reconcile
-from leakaudit.plans import jobs
+from leakaudit.plans import jobs, runs
 from leakaudit.plans.audit import Audit
 from leakaudit.sources.tables import SourceTables
 
@@ -66,3 +66,8 @@ def test_shared_relations_rank_the_bills_once(spark, tiny_dir, monkeypatch):
 def test_evidence_reads_bills_that_were_ranked_before(spark, tiny_dir, capsys):
     jobs.finding_evidence(spark, tiny_dir).explain()
     assert "row_number" not in capsys.readouterr().out
+
+
+def test_scored_audit_is_returned_as_it_was_checked(spark, tiny_dir, capsys):
+    runs.labelled_audit_run(spark, tiny_dir).explain()
+    assert "Join" not in capsys.readouterr().out
