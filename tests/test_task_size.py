@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from factory import d, m, tables
-from leakaudit.operators import insights, reconcile, schedules
+from leakaudit.operators import inject, insights, reconcile, schedules
 from leakaudit.plans.audit import Audit
 
 JOBS = {
@@ -14,6 +14,7 @@ JOBS = {
     "invoice_amount_quantiles": lambda audit: insights.invoice_amount_quantiles(audit.invoices_dedup),
     "top_billed_accounts": lambda audit: insights.top_billed_accounts(audit.invoices_dedup),
     "monthly_billed_revenue": lambda audit: insights.monthly_billed_revenue(audit.invoices_ranked),
+    "invoice_positions": lambda audit: inject.invoice_positions(audit.t("contracts"), audit.t("invoices")),
     "missing_invoice_periods": lambda audit: insights.missing_invoice_periods(schedules.expected_months(audit.t("contracts")), audit.invoices_dedup),
 }
 
