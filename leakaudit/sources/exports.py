@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leakaudit.operators.reconcile import gathered
 from leakaudit.schemas import MONEY, SOURCE_SCHEMAS
 
 QUARANTINE = "export_name string, record string, problem string"
@@ -187,6 +188,6 @@ def map_company(deal_export: DataFrame, contract_export: DataFrame, billing_expo
         "billing_adjustments": _listed(contracts.records, "contract_id", "credits", "adjustment_id", "billing_adjustments"),
         "commissions": payouts.records.select(*SOURCE_SCHEMAS["commissions"].names),
         "commission_adjustments": _listed(payouts.records, "commission_id", "approvals", "adjustment_id", "commission_adjustments"),
-        "invoices": remaining_bills(bills.records),
+        "invoices": remaining_bills(gathered(bills.records, "invoice_id", counted=billing_export)),
     }
     return tables, reduce(DataFrame.unionAll, [m.quarantined for m in (deals, contracts, bills, payouts)])

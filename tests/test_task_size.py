@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from factory import d, m, tables
 from leakaudit.operators import inject, insights, reconcile, schedules
+from leakaudit.plans import runs
 from leakaudit.plans.audit import Audit
+from leakaudit.sources import exports
 
 JOBS = {
     "invoices_ranked": lambda audit: audit.invoices_ranked,
@@ -28,3 +30,10 @@ def test_more_rows_have_more_tasks(spark, monkeypatch, capsys, name):
     monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1)
     JOBS[name](Audit(tables(spark, invoices=bills, contracts=contracts))).explain()
     assert ", 111), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_more_exported_bills_have_more_tasks(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1)
+    mapped, _ = exports.map_company(*runs.read_exports(spark, tiny_dir))
+    mapped["invoices"].explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
