@@ -11,6 +11,7 @@ from leakaudit.session import fresh_dir
 from leakaudit.sources import publish as pub
 from leakaudit.sources.keyed_table import KeyedTable
 from leakaudit.sources.load import load_sources
+from leakaudit.sources import files, tables as source_tables
 from leakaudit.sources.tables import SourceTables, read_csv, table_path, write_csv
 
 
@@ -158,3 +159,11 @@ def test_source_load_counts(spark, tiny_dir):
     for name in SOURCE_TABLES:
         assert rows[name]["rows_read"] == rows[name]["rows_loaded"] == raw[name].count()
         assert rows[name]["rows_quarantined"] == 0
+
+
+def test_large_csv_tables_have_several_files(spark, monkeypatch):
+    monkeypatch.setattr(source_tables, "CSV_ROWS", 10)
+    path, rows = fresh_dir(spark, "csv-files"), spark.range(25).coalesce(1)
+    write_csv(rows, path)
+    assert len([f for f in files.list_files(spark, path) if f.endswith(".csv")]) == 3
+    assert sorted(r.id for r in read_csv(spark, path, rows.schema).collect()) == list(range(25))
