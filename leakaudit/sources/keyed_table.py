@@ -64,16 +64,22 @@ class KeyedTable:
             changed = ~reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(old[name]) for name in self.schema.names])
         return incoming.join(before, self.key, "left").where(old.isNull() | changed).drop("_before")
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """The rows written and read back, since a merge reads them several times."""
+        path = f"{self.path}/incoming/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def merge(self, batch: DataFrame) -> list[int]:
         """Merge a batch and return the buckets that were rewritten. Merging it again rewrites none.
 
         Rows without a key are left out. Of several rows of a key the last one counts, by ``order`` and then by
         the other columns.
         """
-        layout, incoming = self._layout(), self._one_for_each_key(batch)
+        layout, incoming = self._layout(), self._stored(self._one_for_each_key(batch))
         if layout:
             met = {r[0] for r in incoming.select(_BUCKET).distinct().collect()}  # at most ``buckets``
-            incoming = self._changes(incoming, self._rows(folder for bucket, folder in layout.items() if bucket in met))
+            incoming = self._stored(self._changes(incoming, self._rows(folder for bucket, folder in layout.items() if bucket in met)))
         touched = sorted(r[0] for r in incoming.select(_BUCKET).distinct().collect())
         if not touched:
             return []

@@ -167,3 +167,17 @@ def test_large_csv_tables_have_several_files(spark, monkeypatch):
     write_csv(rows, path)
     assert len([f for f in files.list_files(spark, path) if f.endswith(".csv")]) == 3
     assert sorted(r.id for r in read_csv(spark, path, rows.schema).collect()) == list(range(25))
+
+
+def test_merge_computes_its_batch_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = KeyedTable(spark, fresh_dir(spark, "keyed"), spark.range(1).selectExpr("id", "id AS value").schema, "id")
+    for upto in (5, 8):
+        table.merge(spark.range(upto).selectExpr("id", "id AS value").mapInArrow(count, "id long, value long"))
+    assert computed.value == 5 + 8 and table.read().count() == 8
