@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leakaudit import config as C
 from leakaudit.config import AuditConfig
-from leakaudit.operators import reports
+from leakaudit.operators import inject, reports
 from leakaudit.plans import labelled as L
 from leakaudit.plans.audit import Audit
 from leakaudit.sources.tables import SourceTables
@@ -83,3 +83,21 @@ def test_small_deals_stay_in_the_base_without_faults(spark, tiny_dir):
 def test_ledger_ids_are_unique(dataset):
     ledger = dataset.ledger
     assert ledger.count() == ledger.select("leak_id").distinct().count()
+
+
+def test_what_planting_reads_once_is_not_written_before(spark, tiny_dir, tmp_path):
+    L.build_labelled_dataset(spark, tiny_dir, folder=str(tmp_path))
+    assert (tmp_path / "_base" / "contracts.parquet").exists()
+    assert not {"invoices.parquet", "opportunity_stage_history.parquet"} & {p.name for p in (tmp_path / "_base").iterdir()}
+
+
+def test_contracts_are_chosen_once_for_all_plantings(spark, tiny_dir, tmp_path, capsys):
+    raw = SourceTables(spark, tiny_dir)
+    inject.invoice_positions(raw["contracts"], raw["invoices"]).write.parquet(str(tmp_path / "positions"))
+    positions = spark.read.parquet(str(tmp_path / "positions"))
+    for plant in (inject.plant_silent_churn, inject.plant_under_billing, inject.plant_approved_credits, inject.plant_duplicate_invoices):
+        for part in plant(positions):
+            part.explain()
+    plans = capsys.readouterr().out
+    assert "md5" in plans
+    assert not any(f"({salt}:" in plans or f"({salt}, :" in plans for salt in ("silent", "underbill", "credit"))
